@@ -16,6 +16,19 @@ REFERENCE_DEPENDENCIES = {
     "fact_trips": ["stg_green_tripdata", "stg_yellow_tripdata", "dim_zones"],
     "fact_fhv_trips": ["stg_fhv_tripdata", "dim_zones"],
     "dim_monthly_zone_revenue": ["fact_trips"],
+    "staged_trip_times": ["stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata"],
+    "daily_trip_counts": ["staged_trip_times"],
+    "hourly_pickup_profile": ["staged_trip_times"],
+    "zone_pair_trip_counts": ["fact_trips"],
+    "borough_monthly_revenue": ["fact_trips"],
+    "payment_type_mix": ["fact_trips"],
+    "tip_rate_by_zone": ["fact_trips"],
+    "top_zones_per_month": ["fact_trips"],
+    "avg_trip_duration_by_zone": ["fact_trips"],
+    "fhv_base_monthly_trips": ["stg_fhv_tripdata"],
+    "fhv_monthly_zone_trips": ["fact_fhv_trips"],
+    "revenue_reconciliation": ["fact_trips", "dim_monthly_zone_revenue"],
+    "tripid_service_collisions": ["stg_green_tripdata", "stg_yellow_tripdata"],
 }
 
 

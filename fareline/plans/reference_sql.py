@@ -29,6 +29,15 @@ REFERENCE_DEPENDENCIES = {
     "fhv_monthly_zone_trips": ["fact_fhv_trips"],
     "revenue_reconciliation": ["fact_trips", "dim_monthly_zone_revenue"],
     "tripid_service_collisions": ["stg_green_tripdata", "stg_yellow_tripdata"],
+    "csv_to_database": ["csv_line_fields"],
+    "csv_to_parquet": ["csv_line_fields"],
+    "lake_backfill": ["csv_line_fields"],
+    "warehouse_load_clean": ["csv_line_fields"],
+    "warehouse_backfill": ["csv_line_fields"],
+    "malformed_line_quarantine": ["csv_line_fields"],
+    "csv_sample_schema": ["csv_line_fields"],
+    "schema_drift_report": ["csv_sample_schema"],
+    "late_record_report": ["csv_line_fields"],
 }
 
 
@@ -52,4 +61,9 @@ def reference_sql(name: str, dependencies: list[str] | None = None) -> str:
     if not deps:
         return sql_text(name)
     ctes = ",\n".join(f"{dep} AS (\n{sql_text(dep)}\n)" for dep in deps)
-    return f"WITH {ctes}\n{sql_text(name)}"
+    body = "\n".join(line for line in sql_text(name).splitlines()
+                     if not line.lstrip().startswith("--"))
+    head = body.lstrip()
+    if head[:4].upper() == "WITH" and head[4:5].isspace():
+        return f"WITH {ctes},\n{head[5:]}"
+    return f"WITH {ctes}\n{body}"

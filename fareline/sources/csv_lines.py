@@ -62,6 +62,17 @@ FHV_DECLARED = [
 ]
 
 
+# Spark SQL type of each field kind.
+KIND_TYPES = {"double": "double", "bigint": "bigint", "int": "int",
+              "timestamp": "timestamp_ntz", "text": "string"}
+
+
+def spec_schema(spec: Sequence[tuple[str, str]], extra: str = "") -> str:
+    """DDL schema of the typed columns of ``spec`` (plus ``extra`` DDL columns)."""
+    ddl = ", ".join(f"`{name}` {KIND_TYPES[kind]}" for name, kind in spec)
+    return f"{ddl}, {extra}" if extra else ddl
+
+
 def split_fields(line: Column) -> Column:
     """Split a line at every comma, keeping empty trailing fields."""
     return F.split(line, ",", -1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators.aggregates import count_rows
 from fareline.session import run_folder, table_path
-from fareline.sinks.tables import partitioned_clustered_write
+from fareline.sinks.tables import replace_partitioned_clustered_table
 from fareline.sources.tables import register_external_table
 
 EXTERNAL_TABLE = "fhv_tripdata_external"
@@ -34,9 +34,9 @@ def with_pickup_date(fhv: DataFrame) -> DataFrame:
 def replace_fhv_partitioned(spark: SparkSession, fhv: DataFrame, location: str,
                             name: str = PARTITIONED_TABLE) -> DataFrame:
     """Replace the date-partitioned FHV table at ``location`` and register it as ``name``."""
-    partitioned_clustered_write(with_pickup_date(fhv), location, "pickup_date",
-                                ["Affiliated_base_number", "pickup_datetime"])
-    return register_external_table(spark, name, location, partitioned=True)
+    return replace_partitioned_clustered_table(
+        with_pickup_date(fhv), name, location, "pickup_date",
+        ["Affiliated_base_number", "pickup_datetime"])
 
 
 def distinct_affiliated_bases(fhv: DataFrame) -> DataFrame:

@@ -62,18 +62,32 @@ def repartition_write(df: DataFrame, location: str, files: int = 12) -> str:
     return location
 
 
-def partitioned_clustered_write(df: DataFrame, location: str, partition_column: str,
-                                cluster_columns: Sequence[str]) -> None:
-    """Replace a table folder partitioned by one column and sorted by others within it.
-
-    Rows are range-partitioned on the partition column and then the cluster
-    columns, so a busy day is split over several writer tasks that each cover
-    a disjoint, sorted range; Parquet min/max statistics then skip row groups.
+def replace_partitioned_clustered_table(df: DataFrame, name: str, location: str,
+                                        partition_column: str,
+                                        cluster_columns: Sequence[str]) -> DataFrame:
+    """Replace a catalog table partitioned by one column and sorted by others within it.
+
+    The table is declared from the frame's schema (nothing is listed) and
+    filled with one ``INSERT OVERWRITE``, which registers each written
+    partition in the catalog; a later filter on the partition column lists
+    only the matching folders.  Rows are range-partitioned on the partition
+    column and then the cluster columns, so a busy day is split over several
+    writer tasks that each cover a disjoint, sorted range, and Parquet min/max
+    statistics skip row groups.
     """
+    spark = df.sparkSession
+    data_columns = [f for f in df.schema.fields if f.name != partition_column]
+    part = df.schema[partition_column]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*data_columns, part])
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet "
+              f"PARTITIONED BY (`{partition_column}`) LOCATION '{location}'")
     order = [partition_column, *cluster_columns]
-    (df.repartitionByRange(*order)
+    (df.select(*[f.name for f in data_columns], partition_column)
+       .repartitionByRange(*order)
        .sortWithinPartitions(*order)
-       .write.mode("overwrite").partitionBy(partition_column).parquet(location))
+       .write.insertInto(name, overwrite=True))
+    return spark.table(name)
 
 
 def jdbc_replace(df: DataFrame, url: str, table: str, properties: dict | None = None,

@@ -38,6 +38,11 @@ REFERENCE_DEPENDENCIES = {
     "csv_sample_schema": ["csv_line_fields"],
     "schema_drift_report": ["csv_sample_schema"],
     "late_record_report": ["csv_line_fields"],
+    "streaming_yellow_zone_revenue": ["dim_monthly_zone_revenue"],
+    "fact_trips_merge": ["fact_trips"],
+    "revenue_month_upsert": ["dim_monthly_zone_revenue"],
+    "trip_models_build": ["dim_monthly_zone_revenue"],
+    "monthly_catchup": ["csv_to_parquet"],
 }
 
 

@@ -24,12 +24,23 @@ from fareline.sources.tables import read_table
 # Rows kept by a staging model in test mode.
 TEST_RUN_ROWS = 100
 
+# Output columns that make up (or derive from) a deduplication key.
 _TAXI_KEY = ("tripid", "vendorid", "pickup_datetime")
 _FHV_KEY = ("tripid", "pickup_datetime", "dispatching_base_num")
 
 
-def stage_taxi_trips(raw: DataFrame, spec: ServiceSpec, test_run: bool = False) -> DataFrame:
-    """Stage green or yellow trips (22 columns, one row per vendor and pickup time)."""
+# Hidden columns that carry a raw deduplication key next to the staged columns.
+TAXI_KEY_COLUMNS = ["__vendor_key", "__pickup_key"]
+FHV_KEY_COLUMNS = ["__base_key", "__pickup_key"]
+TAXI_ORDER = [c for c in STAGED_TAXI_COLUMNS if c not in _TAXI_KEY]
+FHV_ORDER = [c for c in STAGED_FHV_COLUMNS if c not in _FHV_KEY]
+
+
+def typed_taxi_trips(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
+    """Green or yellow trips with a vendor, typed and keyed but not yet deduplicated.
+
+    Returns the 22 staged columns plus the raw key columns ``TAXI_KEY_COLUMNS``.
+    """
     vendor = code_to_bigint("VendorID")
     payment = code_to_bigint("payment_type")
     staged = raw.where(F.col("VendorID").isNotNull()).select(
@@ -60,8 +71,12 @@ def stage_taxi_trips(raw: DataFrame, spec: ServiceSpec, test_run: bool = False)
         payment_label(payment).alias("payment_type_description"),
         to_money("congestion_surcharge").alias("congestion_surcharge"),
     )
-    order = [c for c in STAGED_TAXI_COLUMNS if c not in _TAXI_KEY]
-    deduped = first_per_key(staged, ["__vendor_key", "__pickup_key"], order)
+    return staged
+
+
+def stage_taxi_trips(raw: DataFrame, spec: ServiceSpec, test_run: bool = False) -> DataFrame:
+    """Stage green or yellow trips (22 columns, one row per vendor and pickup time)."""
+    deduped = first_per_key(typed_taxi_trips(raw, spec), TAXI_KEY_COLUMNS, TAXI_ORDER)
     return row_limit(deduped.select(*STAGED_TAXI_COLUMNS),
                      TEST_RUN_ROWS if test_run else None, ["tripid"])
 
@@ -80,8 +95,7 @@ def stage_fhv_trips(raw: DataFrame, test_run: bool = False) -> DataFrame:
         F.col("dispatching_base_num").cast("string").alias("dispatching_base_num"),
         F.col("Affiliated_base_number").cast("string").alias("affiliated_base_number"),
     )
-    order = [c for c in STAGED_FHV_COLUMNS if c not in _FHV_KEY]
-    deduped = first_per_key(staged, ["__base_key", "__pickup_key"], order)
+    deduped = first_per_key(staged, FHV_KEY_COLUMNS, FHV_ORDER)
     return row_limit(deduped.select(*STAGED_FHV_COLUMNS),
                      TEST_RUN_ROWS if test_run else None, ["tripid"])
 

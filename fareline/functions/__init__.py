@@ -9,6 +9,7 @@ from fareline.functions.columns import (
     duration_seconds,
     is_null_or_nan,
     month_start,
+    month_text,
     payment_label,
     surrogate_key,
     timestamp_text,

@@ -21,9 +21,6 @@ PAYMENT_TYPE_LABELS = {
     6: "Voided trip",
 }
 
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -52,8 +49,18 @@ def surrogate_key(*parts: Column | str) -> Column:
 
 
 def timestamp_text(c: Column | str) -> Column:
-    """A wall-clock timestamp as ``YYYY-MM-DD HH:MM:SS``."""
-    return F.date_format(_col(c), TIMESTAMP_TEXT)
+    """A wall-clock timestamp as ``YYYY-MM-DD HH:MM:SS`` (fractions of a second dropped).
+
+    A ``timestamp_ntz`` cast to text involves no time zone, unlike
+    ``date_format``, which goes through the session zone and would move a
+    wall-clock time that falls in a daylight-saving gap.
+    """
+    return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def month_text(c: Column | str) -> Column:
+    """The ``YYYY-MM`` of a wall-clock timestamp or date, without any time zone."""
+    return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, 7)
 
 
 def trip_key(key: Column | str, pickup: Column | str) -> Column:

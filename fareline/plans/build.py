@@ -47,18 +47,30 @@ class BuildFailed(RuntimeError):
 
 
 class ModelBuild:
-    """Builds the trip models of one run from the raw tables in ``data_dir``."""
+    """Builds the trip models of one run from the raw tables in ``data_dir``.
+
+    Models are stored as replaced tables under ``folder`` (staging models are
+    views) unless ``store_models`` is off.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None,
-                 test_run: bool = False):
+                 test_run: bool = False, store_models: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.folder = folder or run_folder(spark, "models")
         self.test_run = test_run
+        self.store_models = store_models
         self._models: dict[str, DataFrame] = {}
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Store ``df`` as the replaced table ``name`` in this run's folder."""
+        """Store ``df`` as the replaced table ``name`` in this run's folder.
+
+        With ``store_models`` off (a job that only needs a model's rows as
+        input) the model stays a lazy frame and Catalyst plans it together
+        with the job that reads it.
+        """
+        if not self.store_models:
+            return df
         return replace_table(df, name, f"{self.folder}/{name}")
 
     def _once(self, name: str, make) -> DataFrame:

@@ -157,7 +157,7 @@ def _build(spark: SparkSession, data_dir: str, job: str):
     from fareline.plans.build import ModelBuild
     from fareline.session import run_folder
 
-    return ModelBuild(spark, data_dir, run_folder(spark, job))
+    return ModelBuild(spark, data_dir, run_folder(spark, job), store_models=False)
 
 
 def _staged(spark: SparkSession, data_dir: str, job: str) -> DataFrame:

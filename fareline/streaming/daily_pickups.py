@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.columns import month_text
 from fareline.sinks.partitioned import create_partitioned_table, upsert_partitions
 
 KEYS = ["pickup_date", "PULocationID"]
@@ -28,7 +29,7 @@ def daily_pickup_counts(trips: DataFrame) -> DataFrame:
 
 
 def _with_partition(df: DataFrame) -> DataFrame:
-    return df.withColumn("pickup_month", F.date_format("pickup_date", "yyyy-MM"))
+    return df.withColumn("pickup_month", month_text("pickup_date"))
 
 
 def run_daily_pickups_stream(spark: SparkSession, trips: DataFrame, table: str, location: str,

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.columns import month_text
 from fareline.operators.dedup import first_per_key
 from fareline.plans.core import join_two_roles, known_zones, monthly_zone_revenue
 from fareline.plans.staging import TAXI_KEY_COLUMNS, TAXI_ORDER, typed_taxi_trips
@@ -27,7 +28,7 @@ REVENUE_PARTITIONS = ["month_key"]
 
 def _keyed(raw: DataFrame) -> DataFrame:
     typed = typed_taxi_trips(raw, YELLOW)
-    return typed.withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
+    return typed.withColumn("pickup_month", month_text("pickup_datetime"))
 
 
 def yellow_revenue(staged: DataFrame, zones: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def yellow_revenue(staged: DataFrame, zones: DataFrame) -> DataFrame:
     trips = staged.select(*STAGED_TAXI_COLUMNS).withColumn("service_type", F.lit("Yellow"))
     facts = join_two_roles(trips, known_zones(zones))
     return monthly_zone_revenue(facts).withColumn(
-        "month_key", F.date_format("revenue_month", "yyyy-MM"))
+        "month_key", month_text("revenue_month"))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, zones: DataFrame, store: str,

@@ -79,6 +79,32 @@ def top_tip_dropoff_zone(green: DataFrame, zones: DataFrame, pickup_id: int = 7)
     return top_k(per_zone, [F.col("max_tip").desc_nulls_last(), F.col("dropoff_zone").asc()], 1)
 
 
+TOP_TIP_DROPOFF_ZONE_SQL = """
+SELECT dz.Zone AS dropoff_zone, CAST(max(t.tip_amount) AS DOUBLE) AS max_tip
+FROM {trips} t, {zones} pz, {zones} dz
+WHERE t.PULocationID = pz.LocationID
+  AND t.DOLocationID = dz.LocationID
+  AND t.PULocationID = {pickup_id}
+GROUP BY dz.Zone
+ORDER BY max_tip DESC NULLS LAST, dropoff_zone ASC
+LIMIT 1
+"""
+
+
+def top_tip_dropoff_zone_sql(spark: SparkSession, green: DataFrame, zones: DataFrame,
+                             pickup_id: int = 7, trips_view: str = "green_trip_records",
+                             zones_view: str = "zone_lookup") -> DataFrame:
+    """:func:`top_tip_dropoff_zone` written as a comma join with its conditions in WHERE.
+
+    Catalyst turns the comma join into two equi-joins (the zone lookup is
+    broadcast), never a cross product.
+    """
+    green.createOrReplaceTempView(trips_view)
+    zones.createOrReplaceTempView(zones_view)
+    return spark.sql(TOP_TIP_DROPOFF_ZONE_SQL.format(trips=trips_view, zones=zones_view,
+                                                     pickup_id=int(pickup_id)))
+
+
 # ------------------------------------------------------------ FHV questions
 
 def fhv_missing_locations(fhv: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 from collections import Counter
@@ -81,3 +83,11 @@ def assert_matches_sql(df, data_folder: str, sql: str, context: str = "") -> Non
     assert [c.lower() for c in df.columns] == [n.lower() for n in names], (df.columns, names)
     actual = [tuple(r) for r in df.collect()]
     assert_same_rows(actual, expected, context)
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df`` as printed by ``explain``."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()

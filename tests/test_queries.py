@@ -4,7 +4,7 @@ import pytest
 
 from fareline.plans import fhv_tables, marts, quality, questions
 from fareline.plans.reference_sql import reference_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_text
 
 JOBS = {
     "same_day_trips": questions.run_same_day_trips,
@@ -48,3 +48,14 @@ def test_query_matches_reference(spark, request, folder, name):
     data = request.getfixturevalue(folder)
     df = JOBS[name](spark, data)
     assert_matches_sql(df, data, reference_sql(name), name)
+
+
+def test_comma_join_form_matches_and_plans_no_cross_product(spark, small_dir):
+    from fareline.sources.tables import read_table
+
+    green = read_table(spark, small_dir, "green_tripdata")
+    zones = read_table(spark, small_dir, "taxi_zone_lookup")
+    df = questions.top_tip_dropoff_zone_sql(spark, green, zones)
+    assert_matches_sql(df, small_dir, reference_sql("top_tip_dropoff_zone"), "comma join")
+    plan = plan_text(df)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.plans.core import dim_zones, fact_fhv_trips, fact_trips, monthly_zone_revenue
@@ -116,10 +115,12 @@ class ModelBuild:
     def build_all(self) -> list[dict]:
         """Build every model with its checks; return the graded check results.
 
-        Staging views are persisted while they are checked and read by the
-        facts, so the deduplication runs once per service.  Raises
-        :class:`BuildFailed` after building what it can when an error-level
-        check fails.
+        The staging views are published as views; the build itself reads one
+        checkpointed copy of each (written once to the shared checkpoint
+        folder), so the deduplication runs once per service for all the
+        checks and facts that read it, and a lost executor costs no
+        recomputation.  Raises :class:`BuildFailed` after building what it
+        can when an error-level check fails.
         """
         results: list[dict] = []
         blocked: set[str] = set()
@@ -131,38 +132,41 @@ class ModelBuild:
                 blocked.add(name)
 
         def ready(name: str) -> bool:
-            deps = DEPENDENCIES[name]
-            return not any(d in blocked for d in deps)
+            return not any(d in blocked for d in DEPENDENCIES[name])
 
         self.zone_seed()
-        staged = {
-            "stg_green_tripdata": self.stg_green().persist(StorageLevel.MEMORY_AND_DISK),
-            "stg_yellow_tripdata": self.stg_yellow().persist(StorageLevel.MEMORY_AND_DISK),
-            "stg_fhv_tripdata": self.stg_fhv().persist(StorageLevel.MEMORY_AND_DISK),
-        }
-        try:
-            for name, df in staged.items():
-                check(name, df)
-            self.dim_zones()
-            for name, make in (("fact_trips", self.fact_trips),
-                               ("fact_fhv_trips", self.fact_fhv_trips)):
-                if ready(name):
-                    make()
-                else:
-                    blocked.add(name)
-            if ready("dim_monthly_zone_revenue"):
-                check("dim_monthly_zone_revenue", self.monthly_zone_revenue())
+        for name, df in self.materialized_staging().items():
+            check(name, df)
+        self.dim_zones()
+        for name, make in (("fact_trips", self.fact_trips),
+                           ("fact_fhv_trips", self.fact_fhv_trips)):
+            if ready(name):
+                make()
             else:
-                blocked.add("dim_monthly_zone_revenue")
-        finally:
-            for df in staged.values():
-                df.unpersist()
+                blocked.add(name)
+        if ready("dim_monthly_zone_revenue"):
+            check("dim_monthly_zone_revenue", self.monthly_zone_revenue())
+        else:
+            blocked.add("dim_monthly_zone_revenue")
         self.store(self.spark.createDataFrame(results, _CHECK_SCHEMA), "check_results")
         failed = [r for r in results if r["status"] == "error"]
         if failed:
             raise BuildFailed(failed, results)
         return results
 
+    def materialized_staging(self) -> dict[str, DataFrame]:
+        """Publish the three staging views and return checkpointed copies of their rows.
+
+        Later models of this build read the copies.
+        """
+        staged = {}
+        for name, make in (("stg_green_tripdata", self.stg_green),
+                           ("stg_yellow_tripdata", self.stg_yellow),
+                           ("stg_fhv_tripdata", self.stg_fhv)):
+            staged[name] = make().checkpoint(eager=True)
+            self._models[name] = staged[name]
+        return staged
+
 
 _CHECK_SCHEMA = ("model string, column_name string, check_name string, severity string, "
                  "failures bigint, status string")

@@ -12,7 +12,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,23 +163,18 @@ def collect_check_results(results: DataFrame) -> list[dict]:
 
 
 def run_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the staging and revenue models and grade all fifteen checks."""
+    """Build the staging and revenue models and grade all fifteen checks.
+
+    Each staging model is deduplicated once and checkpointed; its checks and
+    the facts behind the revenue model read that copy.
+    """
     from fareline.plans.build import ModelBuild
 
     build = ModelBuild(spark, data_dir)
-    models = {
-        "stg_green_tripdata": build.stg_green(),
-        "stg_yellow_tripdata": build.stg_yellow(),
-        "stg_fhv_tripdata": build.stg_fhv(),
-    }
-    persisted = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in models.values()]
-    try:
-        models["dim_monthly_zone_revenue"] = build.monthly_zone_revenue()
-        results = run_checks(models, build.zone_seed())
-        return build.store(results, "check_results")
-    finally:
-        for df in persisted:
-            df.unpersist()
+    models = build.materialized_staging()
+    models["dim_monthly_zone_revenue"] = build.monthly_zone_revenue()
+    results = run_checks(models, build.zone_seed())
+    return build.store(results, "check_results")
 
 
 # ---------------------------------------------------------------- raw reports

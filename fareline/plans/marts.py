@@ -8,7 +8,7 @@ add rows to a task's partial buffer, not to one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import (
@@ -126,6 +126,35 @@ def fhv_monthly_zone_trips(fhv_facts: DataFrame) -> DataFrame:
                  F.count_distinct("dispatching_base_num").cast("bigint").alias("bases")))
 
 
+def service_monthly_summary(facts: DataFrame) -> DataFrame:
+    """Per service and month: trips, revenue, mean fare, distance and duration, card share.
+
+    Means of money and distance are exact decimal sums over non-null counts;
+    the mean duration covers every trip with both times (negatives included);
+    the card share is the fraction of trips paid by credit card.
+    """
+    duration = duration_minutes("pickup_datetime", "dropoff_datetime")
+    return (facts.groupBy("service_type", trunc_month("pickup_datetime").alias("revenue_month"))
+            .agg(_trips(),
+                 F.sum("total_amount").alias("total_amount"),
+                 decimal_mean("fare_amount").alias("avg_fare"),
+                 decimal_mean("trip_distance").alias("avg_distance"),
+                 F.avg(duration).alias("avg_minutes"),
+                 (F.count_if(F.col("payment_type") == F.lit(1)) / F.count(F.lit(1)))
+                 .cast("double").alias("card_share")))
+
+
+def service_type_distribution(facts: DataFrame) -> DataFrame:
+    """Trips per service and each service's share of all fact trips.
+
+    The share is computed over the few aggregated rows, not the trips.
+    """
+    counts = facts.groupBy("service_type").agg(_trips())
+    total = F.sum("trips").over(Window.partitionBy())
+    return counts.select("service_type", "trips",
+                         (F.col("trips") / total).cast("double").alias("trip_share"))
+
+
 def revenue_reconciliation(facts: DataFrame, revenue: DataFrame) -> DataFrame:
     """Per service and month, whether the revenue table adds up to the fact table."""
     month = trunc_month("pickup_datetime").alias("revenue_month")
@@ -207,6 +236,15 @@ def run_fhv_monthly_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         _build(spark, data_dir, "fhv_monthly_zone_trips").fact_fhv_trips())
 
 
+def run_service_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service_monthly_summary(_build(spark, data_dir, "service_monthly_summary").fact_trips())
+
+
+def run_service_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service_type_distribution(
+        _build(spark, data_dir, "service_type_distribution").fact_trips())
+
+
 def run_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _build(spark, data_dir, "revenue_reconciliation")
     return revenue_reconciliation(b.fact_trips(), b.monthly_zone_revenue())

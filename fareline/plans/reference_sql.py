@@ -43,6 +43,8 @@ REFERENCE_DEPENDENCIES = {
     "revenue_month_upsert": ["dim_monthly_zone_revenue"],
     "trip_models_build": ["dim_monthly_zone_revenue"],
     "monthly_catchup": ["csv_to_parquet"],
+    "service_monthly_summary": ["fact_trips"],
+    "service_type_distribution": ["fact_trips"],
     "check_suite": ["stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata",
                     "dim_monthly_zone_revenue"],
 }

@@ -36,6 +36,8 @@ JOBS = {
     "fhv_monthly_zone_trips": marts.run_fhv_monthly_zone_trips,
     "revenue_reconciliation": marts.run_revenue_reconciliation,
     "tripid_service_collisions": marts.run_tripid_service_collisions,
+    "service_monthly_summary": marts.run_service_monthly_summary,
+    "service_type_distribution": marts.run_service_type_distribution,
     "duplicate_key_report": quality.duplicate_key_report,
     "orphan_location_report": quality.orphan_location_report,
     "duration_anomaly_counts": quality.duration_anomaly_counts,

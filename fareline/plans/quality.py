@@ -206,11 +206,12 @@ def duplicate_keys(raw: DataFrame, service_type: str, key: Sequence[str],
                    key_value, pickup: str) -> DataFrame:
     """Deduplication keys held by two or more raw rows, with total and distinct row counts.
 
-    Rows are shuffled once, by key; identical repeats are then counted within
-    each key's partition, so no second shuffle is needed.
+    Identical rows are counted first, grouped by the whole row, so even a key
+    that holds a third of all rows spreads over every task; the second
+    aggregation by key then combines one partial row per key and task.
     """
     columns = raw.columns
-    per_row = (raw.repartition(*key).groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies")))
+    per_row = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
     per_key = per_row.groupBy(*key).agg(
         F.sum("__copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),

@@ -91,10 +91,16 @@ def replace_partitioned_clustered_table(df: DataFrame, name: str, location: str,
 
 
 def jdbc_replace(df: DataFrame, url: str, table: str, properties: dict | None = None,
-                 batch_size: int = 10_000) -> None:
-    """Replace a database table with ``df``; the table's DDL is derived from the frame."""
+                 batch_size: int = 10_000, max_connections: int = 16) -> None:
+    """Replace a database table with ``df``; the table's DDL is derived from the frame.
+
+    Rows are inserted in batches of ``batch_size`` over at most
+    ``max_connections`` concurrent connections, so a wide cluster cannot
+    overwhelm the database.
+    """
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
+    props.setdefault("numPartitions", str(max_connections))
     df.write.jdbc(url, table, mode="overwrite", properties=props)
 
 

@@ -3,7 +3,7 @@
 A raw file arrives as rows ``(file_name, line_no, line)``.  Line 1 is the
 header; fields are the text split at every comma.  Each data line is paired
 with its file's header by a join on ``file_name`` (the header side is one row
-per file, so AQE broadcasts it at run time), and fields are bound by header
+per file and is broadcast after a size check), and fields are bound by header
 name or by position.  Parsing is strict and never fails a job: empty text is
 null, and text that does not match its type's pattern is null.
 """
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.operators.joins import broadcast_bounded
+
 # Text patterns of the field types.  A number is an optional minus sign,
 # digits, and an optional point with digits; timestamps are YYYY-MM-DD HH:MM:SS.
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
@@ -103,13 +105,22 @@ def file_parts(file_name: Column) -> dict[str, Column]:
     }
 
 
+# Most files whose headers are broadcast to every task; with more files the
+# header join is shuffled (and AQE splits a file that holds most lines).
+HEADER_BROADCAST_FILES = 200_000
+
+
 def lines_with_header(lines: DataFrame) -> DataFrame:
     """Data lines (line_no > 1) with ``fields`` and their file's ``header`` fields.
 
     Columns: file_name, line_no, line, fields, header, n_fields, n_header.
+    The header side holds one row per file; after its row count is checked
+    it is broadcast, so the lines themselves are never shuffled.
     """
-    headers = (lines.where(F.col("line_no") == 1)
-               .select("file_name", split_fields(F.col("line")).alias("header")))
+    headers = broadcast_bounded(
+        lines.where(F.col("line_no") == 1)
+             .select("file_name", split_fields(F.col("line")).alias("header")),
+        HEADER_BROADCAST_FILES)
     data = (lines.where(F.col("line_no") > 1)
             .select("file_name", "line_no", "line", split_fields(F.col("line")).alias("fields")))
     return (data.join(headers, "file_name", "inner")

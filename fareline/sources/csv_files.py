@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fareline.sources.csv_lines import NUMBER_PATTERN, TIMESTAMP_PATTERN
+from fareline.sources.csv_lines import (
+    FILE_NAME_PATTERN, NUMBER_PATTERN, TIMESTAMP_PATTERN, parse_field,
+)
 
 SURPLUS_COLUMN = "_surplus_field"
 
@@ -93,3 +95,53 @@ def text_line_count(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return (spark.read.text(_paths(paths))
             .groupBy(F.input_file_name().alias("file"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("lines")))
+
+
+def period_paths(base: str, service: str, years: Sequence[int], months: Sequence[int],
+                 suffix: str = ".csv.gz") -> list[str]:
+    """Paths of a service's monthly files: ``{base}/{service}_tripdata_{YYYY}-{MM}{suffix}``."""
+    return [f"{base.rstrip('/')}/{service}_tripdata_{year}-{month:02d}{suffix}"
+            for year in years for month in months]
+
+
+def period_scan(spark: SparkSession, base: str, service: str, years: Sequence[int],
+                months: Sequence[int], suffix: str = ".csv.gz",
+                spec: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """All the given months of a service in one plan; ``source_file`` holds each row's file.
+
+    Spark's CSV reader binds every file of one read to the first file's
+    header, so each month's file is read on its own (its header names its
+    columns) and the reads are unioned by name into a single job.  With
+    ``spec`` every file is typed by header name (see :func:`typed_by_name`);
+    without it columns stay text.
+    """
+    parts = []
+    for path in period_paths(base, service, years, months, suffix):
+        rows = spark.read.csv(path, header=True).withColumn("source_file", F.input_file_name())
+        parts.append(typed_by_name(rows, spec) if spec else rows)
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part, allowMissingColumns=True)
+    return result
+
+
+def typed_by_name(rows: DataFrame, spec: Sequence[tuple[str, str]]) -> DataFrame:
+    """Cast text columns by header name with the strict parsers of the line-table loads.
+
+    Months whose files disagree on a column's type (``1`` against ``1.0``)
+    still load as one table of the declared type; a missing column is null.
+    """
+    present = {c.lower(): c for c in rows.columns}
+    cols = []
+    for name, kind in spec:
+        source = present.get(name.lower())
+        text = F.col(f"`{source}`") if source else F.lit(None).cast("string")
+        cols.append(parse_field(text, kind).alias(name))
+    return rows.select(*cols, *[c for c in ("source_file",) if c in rows.columns])
+
+
+def file_period(path: F.Column) -> tuple[F.Column, F.Column]:
+    """Year and month named by a file path ending in ``{service}_tripdata_{YYYY}-{MM}...``."""
+    name = F.regexp_extract(path, r"([^/]+)$", 1)
+    return (F.regexp_extract(name, FILE_NAME_PATTERN, 2).cast("int"),
+            F.regexp_extract(name, FILE_NAME_PATTERN, 3).cast("int"))

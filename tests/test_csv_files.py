@@ -49,3 +49,21 @@ def test_text_line_count_counts_header(spark):
     path = _write("h\nx\n\ny\n")
     got = csv_files.text_line_count(spark, path).select("lines").first().lines
     assert got == 4
+
+
+def test_lake_backfill_from_files_binds_by_name_across_type_drift(spark):
+    import gzip
+
+    from fareline.plans import ingest
+
+    folder = tempfile.mkdtemp(prefix="months-")
+    # Made-up monthly files: January writes ids as 1, February as 1.0 and in another column order.
+    jan = "VendorID,PULocationID,lpep_pickup_datetime,fare_amount\n1,7,2019-01-05 10:00:00,5.5\n"
+    feb = "PULocationID,VendorID,fare_amount,lpep_pickup_datetime\n8.0,2.0,x,2019-02-05 10:00:00\n"
+    for name, text in (("green_tripdata_2019-01.csv.gz", jan), ("green_tripdata_2019-02.csv.gz", feb)):
+        with gzip.open(os.path.join(folder, name), "wt") as f:
+            f.write(text)
+    lake = ingest.lake_backfill_files(spark, folder, tempfile.mkdtemp(prefix="lake-") + "/g",
+                                      "green", [2019], [1, 2])
+    got = sorted((r.VendorID, r.PULocationID, r.fare_amount, r.year, r.month) for r in lake.collect())
+    assert got == [(1.0, 7, 5.5, 2019, 1), (2.0, 8, None, 2019, 2)]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fareline.session import run_folder
 from fareline.sinks.tables import replace_table
 from fareline.sources.csv_lines import (
-    NUMBER_PATTERN, file_parts, lines_with_header, loadable, parse_field, split_fields,
+    NUMBER_PATTERN, TIMESTAMP_PATTERN, file_parts, lines_with_header, loadable, parse_field,
+    split_fields,
 )
 from fareline.sources.tables import read_table
 
@@ -69,7 +70,8 @@ def csv_sample_schema(lines: DataFrame, sample_lines: int = SAMPLE_LINES) -> Dat
     The sample is lines 2..``sample_lines + 1`` of each file, ignoring lines
     whose field count differs from the header's.  Over a column's non-empty
     sample values the type is ``bigint`` if all are integers, else ``double``
-    if all are numbers, else ``timestamp`` if all are timestamps, else
+    if all are numbers, else ``timestamp`` if all have the form
+    ``YYYY-MM-DD HH:MM:SS``, else
     ``string``; ``null`` when there are none.
     """
     data = lines_with_header(lines).where(F.col("line_no") <= sample_lines + 1)
@@ -80,7 +82,7 @@ def csv_sample_schema(lines: DataFrame, sample_lines: int = SAMPLE_LINES) -> Dat
     stats = values.groupBy("file_name", "pos").agg(
         F.bool_and(value.rlike(INTEGER_PATTERN)).alias("all_int"),
         F.bool_and(value.rlike(NUMBER_PATTERN)).alias("all_number"),
-        F.bool_and(parse_field(value, "timestamp").isNotNull()).alias("all_timestamp"))
+        F.bool_and(value.rlike(TIMESTAMP_PATTERN)).alias("all_timestamp"))
     headers = (lines.where(F.col("line_no") == 1)
                .select("file_name", F.posexplode(split_fields(F.col("line"))).alias("pos", "column_name")))
     inferred = (F.when(F.col("all_int").isNull(), F.lit("null"))

@@ -12,8 +12,8 @@ WITH header_columns AS (
   SELECT file_name, column_position,
          bool_and(regexp_full_match(value, '-?[0-9]+')) AS all_int,
          bool_and(regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?')) AS all_number,
-         bool_and(regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-                  AND TRY_CAST(value AS TIMESTAMP) IS NOT NULL) AS all_timestamp
+         bool_and(regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'))
+           AS all_timestamp
   FROM sample_values WHERE value <> ''
   GROUP BY 1, 2
 )

@@ -32,6 +32,26 @@ def staged_trip_times(stg_green: DataFrame, stg_yellow: DataFrame,
             .unionByName(stg_fhv.select(F.lit("FHV").alias("service_type"), *cols)))
 
 
+def staged_pickups(green: DataFrame, yellow: DataFrame, fhv: DataFrame) -> DataFrame:
+    """Service and pickup time of every staged trip, straight from the raw tables.
+
+    Staging keeps exactly one row per deduplication key, and every row of a
+    key shares its pickup time, so counting staged trips by pickup time only
+    needs the distinct keys: a partial hash aggregation over two columns
+    instead of sorting and shuffling whole rows.  Green and yellow keys need a
+    vendor; a null FHV base is a key value of its own.
+    """
+    def keys(raw: DataFrame, service: str, key: str, pickup: str) -> DataFrame:
+        rows = raw if service == "FHV" else raw.where(F.col(key).isNotNull())
+        return (rows.select(F.col(key).alias("__key"), F.col(pickup).alias("pickup_datetime"))
+                .distinct()
+                .select(F.lit(service).alias("service_type"), "pickup_datetime"))
+
+    return (keys(green, "Green", "VendorID", "lpep_pickup_datetime")
+            .unionByName(keys(yellow, "Yellow", "VendorID", "tpep_pickup_datetime"))
+            .unionByName(keys(fhv, "FHV", "dispatching_base_num", "pickup_datetime")))
+
+
 def daily_trip_counts(staged: DataFrame) -> DataFrame:
     """Staged trips per service and calendar pickup day."""
     return (staged.groupBy("service_type", F.to_date("pickup_datetime").alias("pickup_date"))
@@ -194,12 +214,22 @@ def _staged(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     return staged_trip_times(b.stg_green(), b.stg_yellow(), b.stg_fhv())
 
 
+def _staged_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fareline.sources.tables import read_table
+
+    return staged_pickups(read_table(spark, data_dir, "green_tripdata"),
+                          read_table(spark, data_dir, "yellow_tripdata"),
+                          read_table(spark, data_dir, "fhv_tripdata"))
+
+
 def run_daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_trip_counts(_staged(spark, data_dir, "daily_trip_counts"))
+    """Staged trips per service and pickup day, counted from distinct staging keys."""
+    return daily_trip_counts(_staged_pickups(spark, data_dir))
 
 
 def run_hourly_pickup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_pickup_profile(_staged(spark, data_dir, "hourly_pickup_profile"))
+    """Staged trips per service, weekday and hour, counted from distinct staging keys."""
+    return hourly_pickup_profile(_staged_pickups(spark, data_dir))
 
 
 def run_zone_pair_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:

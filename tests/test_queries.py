@@ -61,3 +61,17 @@ def test_comma_join_form_matches_and_plans_no_cross_product(spark, small_dir):
     assert_matches_sql(df, small_dir, reference_sql("top_tip_dropoff_zone"), "comma join")
     plan = plan_text(df)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_pickups_from_distinct_keys_equal_staged_pickups(spark, odd_dir):
+    from fareline.plans.build import ModelBuild
+    from fareline.sources.tables import read_table
+    from tests.support import assert_same_rows
+
+    b = ModelBuild(spark, odd_dir, store_models=False)
+    staged = marts.staged_trip_times(b.stg_green(), b.stg_yellow(), b.stg_fhv())
+    fast = marts.staged_pickups(read_table(spark, odd_dir, "green_tripdata"),
+                                read_table(spark, odd_dir, "yellow_tripdata"),
+                                read_table(spark, odd_dir, "fhv_tripdata"))
+    assert_same_rows([tuple(r) for r in fast.collect()],
+                     [tuple(r) for r in staged.select("service_type", "pickup_datetime").collect()])

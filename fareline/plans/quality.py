@@ -166,15 +166,20 @@ def run_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging and revenue models and grade all fifteen checks.
 
     Each staging model is deduplicated once and checkpointed; its checks and
-    the facts behind the revenue model read that copy.
+    the facts behind the revenue model read that copy.  The facts and revenue
+    are computed for the checks without being stored (the model build stores
+    them); the graded results are stored as ``check_results``.
     """
     from fareline.plans.build import ModelBuild
+    from fareline.session import run_folder
+    from fareline.sinks.tables import replace_table
 
-    build = ModelBuild(spark, data_dir)
+    folder = run_folder(spark, "check_suite")
+    build = ModelBuild(spark, data_dir, folder, store_models=False)
     models = build.materialized_staging()
     models["dim_monthly_zone_revenue"] = build.monthly_zone_revenue()
     results = run_checks(models, build.zone_seed())
-    return build.store(results, "check_results")
+    return replace_table(results, "check_results", f"{folder}/check_results")
 
 
 # ---------------------------------------------------------------- raw reports

@@ -41,20 +41,38 @@ def work_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job outputs.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    cluster names one; otherwise sets one below the warehouse directory.
+    cluster names one; otherwise sets one below the warehouse directory.  The
+    context's checkpoint folder is aligned with the setting so that
+    ``DataFrame.checkpoint`` writes there too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = _context_checkpoint_dir(spark)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context_dir
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_fareline_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not context_dir:
+        _set_context_checkpoint_dir(spark, root)
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) manage checkpoints server-side.
+        return None
+
+
+def _set_context_checkpoint_dir(spark: SparkSession, folder: str) -> None:
+    try:
+        spark.sparkContext.setCheckpointDir(folder)
+    except Exception:
+        pass
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared work root."""
     return f"{work_root(spark)}/fareline/{job}-{uuid.uuid4().hex[:12]}"

@@ -52,7 +52,6 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_fareline_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     if not context_dir:
         _set_context_checkpoint_dir(spark, root)
     return root.rstrip("/")

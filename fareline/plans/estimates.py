@@ -55,10 +55,10 @@ def run_approx_distinct_bases_by_month(spark: SparkSession, data_dir: str) -> Da
 
 
 def run_approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fareline.plans.marts import _staged
+    from fareline.plans.marts import staged_trips_job
 
     return approx_trip_duration_quantiles(
-        _staged(spark, data_dir, "approx_trip_duration_quantiles"))
+        staged_trips_job(spark, data_dir, "approx_trip_duration_quantiles"))
 
 
 def run_approx_top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:

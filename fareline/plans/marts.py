@@ -209,7 +209,8 @@ def _build(spark: SparkSession, data_dir: str, job: str):
     return ModelBuild(spark, data_dir, run_folder(spark, job), store_models=False)
 
 
-def _staged(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+def staged_trips_job(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Times of the staged trips of all three services, staged from the raw tables."""
     b = _build(spark, data_dir, job)
     return staged_trip_times(b.stg_green(), b.stg_yellow(), b.stg_fhv())
 

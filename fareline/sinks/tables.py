@@ -41,8 +41,12 @@ def append_rows(df: DataFrame, location: str, max_records_per_file: int | None =
 
 def overwrite_partitions(df: DataFrame, location: str, partition_by: Sequence[str],
                          compression: str | None = None) -> None:
-    """Replace only the partitions present in ``df``; others stay untouched."""
-    writer = (df.write.mode("overwrite").format("parquet")
+    """Replace only the partitions present in ``df``; others stay untouched.
+
+    Rows are rebalanced on the partition columns first, so each partition
+    gets a few well-sized files rather than one per task.
+    """
+    writer = (df.hint("rebalance", *partition_by).write.mode("overwrite").format("parquet")
               .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
     if compression:
         writer = writer.option("compression", compression)

@@ -14,12 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import month_text
-from fareline.sinks.partitioned import create_partitioned_table, upsert_partitions
+from fareline.sinks.partitioned import (
+    create_partitioned_table, session_setting, upsert_partitions,
+)
 
 KEYS = ["pickup_date", "PULocationID"]
 PARTITIONS = ["pickup_month"]
 COLUMNS = ["pickup_date", "PULocationID", "trips"]
 
+# State-store partitions of the count.  The state holds one row per day and
+# zone, bounded by the calendar, so a fixed, modest number suits any volume;
+# it is recorded in the checkpoint when the query first starts.
+STATE_PARTITIONS = 16
+
 
 def daily_pickup_counts(trips: DataFrame) -> DataFrame:
     """Pickups per calendar day and pickup id (a null id is its own group)."""
@@ -33,7 +40,7 @@ def _with_partition(df: DataFrame) -> DataFrame:
 
 
 def run_daily_pickups_stream(spark: SparkSession, trips: DataFrame, table: str, location: str,
-                             checkpoint: str) -> DataFrame:
+                             checkpoint: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """Run the stream over everything available now and return the maintained table.
 
     Stopping and restarting resumes from ``checkpoint``; running again with
@@ -45,9 +52,10 @@ def run_daily_pickups_stream(spark: SparkSession, trips: DataFrame, table: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(spark, table, _with_partition(batch), KEYS, PARTITIONS)
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+        query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
     return spark.table(table).select(*COLUMNS)
 
 

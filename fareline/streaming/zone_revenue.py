@@ -50,10 +50,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, zones: DataFrame, store
     current = stored.where(F.col("pickup_month").isin(months))
     merged = first_per_key(current.unionByName(incoming.select(*stored.columns)),
                            TAXI_KEY_COLUMNS, TAXI_ORDER).checkpoint(eager=True)
-    overwrite_table_partitions(merged, store)
+    overwrite_table_partitions(merged, store, STORE_PARTITIONS)
     refreshed = yellow_revenue(spark.table(store).where(F.col("pickup_month").isin(months)),
                                zones).checkpoint(eager=True)
-    overwrite_table_partitions(refreshed, revenue)
+    overwrite_table_partitions(refreshed, revenue, REVENUE_PARTITIONS)
     emptied = set(months) - {r.month_key for r in refreshed.select("month_key").distinct().collect()}
     for month in sorted(emptied):
         spark.sql(f"ALTER TABLE {revenue} DROP IF EXISTS PARTITION (month_key = '{month}')")

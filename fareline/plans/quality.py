@@ -27,8 +27,6 @@ log = logging.getLogger(__name__)
 ACCEPTED_PAYMENT_TYPES = [1, 2, 3, 4, 5, 6]
 
 
-
-
 # ---------------------------------------------------------------- single checks
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -114,11 +112,13 @@ def model_check_results(model_df: DataFrame, checks: Sequence[Check],
     parts = []
     if row_aggs:
         counts = df.agg(*[agg.alias(f"f{i}") for i, agg in row_aggs.items()])
-        for i, agg in row_aggs.items():
-            parts.append(counts.select(*_identity(checks[i]), F.col(f"f{i}").alias("failures")))
+        rows = [F.struct(*_identity(checks[i]), F.col(f"f{i}").cast("bigint").alias("failures"))
+                for i in row_aggs]
+        parts.append(counts.select(F.inline(F.array(*rows))))
     for i, check in enumerate(checks):
         if check.name == "unique":
-            dupes = check_unique(model_df, check.column).agg(F.count(F.lit(1)).alias("failures"))
+            dupes = check_unique(model_df, check.column).agg(
+                F.count(F.lit(1)).cast("bigint").alias("failures"))
             parts.append(dupes.select(*_identity(check), "failures"))
     result = parts[0]
     for part in parts[1:]:

@@ -175,6 +175,40 @@ def service_type_distribution(facts: DataFrame) -> DataFrame:
                          (F.col("trips") / total).cast("double").alias("trip_share"))
 
 
+def fare_per_mile_by_rate_code(facts: DataFrame) -> DataFrame:
+    """Fare per mile per service, rate code and month, over trips that moved.
+
+    Trips with a positive distance count; the rate is the summed fare over
+    the summed distance (null when no fare is recorded), so long trips weigh
+    by their miles.  A rate code whose fare per mile stands apart from its
+    peers points at mis-coded trips.
+    """
+    moved = facts.where(F.col("trip_distance") > 0)
+    sums = (moved.groupBy("service_type", "ratecodeid",
+                          trunc_month("pickup_datetime").alias("revenue_month"))
+            .agg(_trips(), F.sum("fare_amount").alias("fare_amount"),
+                 F.sum("trip_distance").alias("trip_distance")))
+    rate = F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double")
+    return sums.select("service_type", "ratecodeid", "revenue_month", "trips", "fare_amount",
+                       "trip_distance", rate.alias("fare_per_mile"))
+
+
+def fhv_base_share_by_zone(fhv_facts: DataFrame) -> DataFrame:
+    """Each dispatching base's share of FHV pickups per pickup zone and month.
+
+    Trips are counted per (zone, month, base) first; the share divides by the
+    zone-month total over those counts only.  A null base is a base of its own.
+    """
+    counts = (fhv_facts.groupBy("pickup_locationid", "pickup_zone",
+                                trunc_month("pickup_datetime").alias("trip_month"),
+                                "dispatching_base_num")
+              .agg(_trips()))
+    total = F.sum("trips").over(Window.partitionBy("pickup_locationid", "trip_month"))
+    return counts.select("pickup_locationid", "pickup_zone", "trip_month",
+                         "dispatching_base_num", "trips",
+                         (F.col("trips") / total).cast("double").alias("trip_share"))
+
+
 def revenue_reconciliation(facts: DataFrame, revenue: DataFrame) -> DataFrame:
     """Per service and month, whether the revenue table adds up to the fact table."""
     month = trunc_month("pickup_datetime").alias("revenue_month")
@@ -276,6 +310,16 @@ def run_service_type_distribution(spark: SparkSession, data_dir: str) -> DataFra
         _build(spark, data_dir, "service_type_distribution").fact_trips())
 
 
+def run_fare_per_mile_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fare_per_mile_by_rate_code(
+        _build(spark, data_dir, "fare_per_mile_by_rate_code").fact_trips())
+
+
+def run_fhv_base_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fhv_base_share_by_zone(
+        _build(spark, data_dir, "fhv_base_share_by_zone").fact_fhv_trips())
+
+
 def run_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _build(spark, data_dir, "revenue_reconciliation")
     return revenue_reconciliation(b.fact_trips(), b.monthly_zone_revenue())

@@ -52,10 +52,11 @@ def run_daily_pickups_stream(spark: SparkSession, trips: DataFrame, table: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(spark, table, _with_partition(batch), KEYS, PARTITIONS)
 
+    # The stream copies the session's settings when it starts.
     with session_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
         query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        query.awaitTermination()
+    query.awaitTermination()
     return spark.table(table).select(*COLUMNS)
 
 

@@ -17,6 +17,7 @@ from fareline.functions.columns import duration_hours, trunc_day
 from fareline.operators.aggregates import count_rows
 from fareline.operators.joins import broadcast_bounded
 from fareline.operators.topk import top_k
+from fareline.schemas import column_named
 from fareline.sources.tables import read_table
 
 
@@ -24,12 +25,16 @@ def _day(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock time, built from text so no time zone applies."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def on_day(ts: Column | str, day: str | dt.date) -> Column:
     """``ts`` falls on ``day`` (wall clock): a half-open range that Parquet can prune on."""
     start = dt.datetime.combine(_day(day), dt.time())
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (
-        ts < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    return (ts >= wall_clock(start)) & (ts < wall_clock(start + dt.timedelta(days=1)))
 
 
 # ------------------------------------------------------------ green trip questions
@@ -119,17 +124,17 @@ def fhv_trips_on_day(fhv: DataFrame, day: str = "2021-06-15") -> DataFrame:
 
 def longest_trip_hours(fhv: DataFrame) -> DataFrame:
     """The longest FHV duration in hours among trips with both timestamps (negatives kept)."""
-    both = fhv.where(F.col("pickup_datetime").isNotNull() & F.col("dropoff_datetime").isNotNull())
-    return both.agg(F.max(duration_hours("pickup_datetime", "dropoff_datetime"))
-                    .alias("max_trip_hours"))
+    dropoff = column_named(fhv.columns, "dropoff_datetime")
+    both = fhv.where(F.col("pickup_datetime").isNotNull() & F.col(dropoff).isNotNull())
+    return both.agg(F.max(duration_hours("pickup_datetime", dropoff)).alias("max_trip_hours"))
 
 
 def trip_duration_hours(fhv: DataFrame) -> DataFrame:
     """Every FHV trip's signed duration in fractional hours; null when a time is missing."""
+    dropoff = column_named(fhv.columns, "dropoff_datetime")
     return fhv.select(
-        "dispatching_base_num", "pickup_datetime",
-        F.col("dropoff_datetime").alias("dropoff_datetime"),
-        duration_hours("pickup_datetime", "dropoff_datetime").alias("trip_hours"))
+        "dispatching_base_num", "pickup_datetime", F.col(dropoff).alias("dropoff_datetime"),
+        duration_hours("pickup_datetime", dropoff).alias("trip_hours"))
 
 
 def zone_by_id(zones: DataFrame, location_id: int = 148) -> DataFrame:

@@ -16,7 +16,7 @@ from fareline.functions.columns import code_to_bigint, payment_label, to_money,
 from fareline.operators.dedup import first_per_key
 from fareline.operators.topk import row_limit
 from fareline.schemas import (
-    GREEN, MONEY, STAGED_FHV_COLUMNS, STAGED_TAXI_COLUMNS, YELLOW, ServiceSpec,
+    GREEN, MONEY, STAGED_FHV_COLUMNS, STAGED_TAXI_COLUMNS, YELLOW, ServiceSpec, column_named,
 )
 from fareline.sinks.tables import publish_view
 from fareline.sources.tables import read_table
@@ -90,7 +90,8 @@ def stage_fhv_trips(raw: DataFrame, test_run: bool = False) -> DataFrame:
         code_to_bigint("PULocationID").alias("pickup_locationid"),
         code_to_bigint("DOLocationID").alias("dropoff_locationid"),
         F.col("pickup_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
-        F.col("dropoff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
+        F.col(column_named(raw.columns, "dropoff_datetime")).cast("timestamp_ntz")
+        .alias("dropoff_datetime"),
         F.col("SR_Flag").cast("string").alias("sr_flag"),
         F.col("dispatching_base_num").cast("string").alias("dispatching_base_num"),
         F.col("Affiliated_base_number").cast("string").alias("affiliated_base_number"),

@@ -111,3 +111,15 @@ RAW_TRIP_TABLES = [
     ("Yellow", "yellow_tripdata", "tpep_pickup_datetime", "tpep_dropoff_datetime"),
     ("FHV", "fhv_tripdata", "pickup_datetime", "dropOff_datetime"),
 ]
+
+
+def column_named(columns: list[str], name: str) -> str:
+    """The column of ``columns`` called ``name``, compared without case.
+
+    Months of FHV data spell the dropoff column ``dropOff_datetime`` or
+    ``dropoff_datetime``; this keeps jobs correct in case-sensitive sessions.
+    """
+    for column in columns:
+        if column.lower() == name.lower():
+            return column
+    raise KeyError(f"no column {name!r} in {columns}")

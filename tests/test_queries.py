@@ -77,3 +77,19 @@ def test_pickups_from_distinct_keys_equal_staged_pickups(spark, odd_dir):
                                 read_table(spark, odd_dir, "fhv_tripdata"))
     assert_same_rows([tuple(r) for r in fast.collect()],
                      [tuple(r) for r in staged.select("service_type", "pickup_datetime").collect()])
+
+
+@pytest.mark.parametrize("name", ["same_day_trips", "max_distance_by_day", "trips_by_passenger_count",
+                                  "fhv_trips_on_day", "longest_trip_hours", "trip_duration_hours",
+                                  "daily_trip_counts", "hourly_pickup_profile", "dim_monthly_zone_revenue",
+                                  "avg_trip_duration_by_zone", "duration_anomaly_counts"])
+def test_wall_clock_answers_ignore_the_session_time_zone(spark, small_dir, name):
+    from fareline.plans import build as models
+
+    jobs = dict(JOBS, dim_monthly_zone_revenue=models.run_dim_monthly_zone_revenue)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches_sql(jobs[name](spark, small_dir), small_dir, reference_sql(name), name)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

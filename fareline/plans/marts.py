@@ -209,6 +209,38 @@ def fhv_base_share_by_zone(fhv_facts: DataFrame) -> DataFrame:
                          (F.col("trips") / total).cast("double").alias("trip_share"))
 
 
+# A trip is a duration outlier when it lasts at least this many times the median
+# of its (service, pickup zone, dropoff zone) pair, for pairs with enough trips.
+OUTLIER_FACTOR = 4.0
+OUTLIER_MIN_PAIR_TRIPS = 20
+
+
+def zone_pair_duration_outliers(facts: DataFrame, factor: float = OUTLIER_FACTOR,
+                                min_pair_trips: int = OUTLIER_MIN_PAIR_TRIPS) -> DataFrame:
+    """Trips lasting at least ``factor`` times the median duration of their zone pair.
+
+    Only trips whose dropoff is not before their pickup count.  Pair medians
+    come from bounded-memory quantile summaries (exact while a pair has fewer
+    than 10,000 trips), so a busy pair never gathers its trips in one task;
+    the per-pair table (at most services x zones x zones rows) is broadcast
+    after a size check to flag the trips.
+    """
+    from fareline.operators.approx import approx_quantiles
+    from fareline.operators.joins import broadcast_bounded
+
+    pair = ["service_type", "pickup_locationid", "dropoff_locationid"]
+    timed = (facts.where(F.col("dropoff_datetime") >= F.col("pickup_datetime"))
+             .withColumn("duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime")))
+    pairs = (timed.groupBy(*pair)
+             .agg(F.count(F.lit(1)).cast("bigint").alias("pair_trips"),
+                  approx_quantiles("duration_minutes", [0.5])[0].alias("pair_median_minutes"))
+             .where((F.col("pair_trips") >= min_pair_trips) & (F.col("pair_median_minutes") > 0)))
+    flagged = timed.join(broadcast_bounded(pairs), pair, "inner")
+    return (flagged.where(F.col("duration_minutes") >= F.lit(factor) * F.col("pair_median_minutes"))
+            .select("service_type", "tripid", "pickup_locationid", "dropoff_locationid",
+                    "pickup_datetime", "duration_minutes", "pair_median_minutes", "pair_trips"))
+
+
 def revenue_reconciliation(facts: DataFrame, revenue: DataFrame) -> DataFrame:
     """Per service and month, whether the revenue table adds up to the fact table."""
     month = trunc_month("pickup_datetime").alias("revenue_month")
@@ -320,6 +352,11 @@ def run_fhv_base_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
         _build(spark, data_dir, "fhv_base_share_by_zone").fact_fhv_trips())
 
 
+def run_zone_pair_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_pair_duration_outliers(
+        _build(spark, data_dir, "zone_pair_duration_outliers").fact_trips())
+
+
 def run_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _build(spark, data_dir, "revenue_reconciliation")
     return revenue_reconciliation(b.fact_trips(), b.monthly_zone_revenue())

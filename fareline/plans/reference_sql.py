@@ -47,6 +47,7 @@ REFERENCE_DEPENDENCIES = {
     "service_type_distribution": ["fact_trips"],
     "fare_per_mile_by_rate_code": ["fact_trips"],
     "fhv_base_share_by_zone": ["fact_fhv_trips"],
+    "zone_pair_duration_outliers": ["fact_trips"],
     "check_suite": ["stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata",
                     "dim_monthly_zone_revenue"],
 }

@@ -40,6 +40,7 @@ JOBS = {
     "service_type_distribution": marts.run_service_type_distribution,
     "fare_per_mile_by_rate_code": marts.run_fare_per_mile_by_rate_code,
     "fhv_base_share_by_zone": marts.run_fhv_base_share_by_zone,
+    "zone_pair_duration_outliers": marts.run_zone_pair_duration_outliers,
     "duplicate_key_report": quality.duplicate_key_report,
     "orphan_location_report": quality.orphan_location_report,
     "duration_anomaly_counts": quality.duration_anomaly_counts,

@@ -353,8 +353,12 @@ def run_fhv_base_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_zone_pair_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zone_pair_duration_outliers(
-        _build(spark, data_dir, "zone_pair_duration_outliers").fact_trips())
+    """Duration outliers over facts computed once: the medians and the flagging both read
+    a checkpointed copy of the six columns they need."""
+    facts = _build(spark, data_dir, "zone_pair_duration_outliers").fact_trips()
+    needed = facts.select("service_type", "tripid", "pickup_locationid", "dropoff_locationid",
+                          "pickup_datetime", "dropoff_datetime").checkpoint(eager=True)
+    return zone_pair_duration_outliers(needed)
 
 
 def run_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,17 @@ def test_revenue_aggregates_partially_before_its_shuffle(spark, small_dir):
     assert tree.count("HashAggregate") == 2
     aggregate_exchanges = [line for line in plan.splitlines() if "hashpartitioning(pickup_zone" in line]
     assert len(aggregate_exchanges) == 1
+
+
+def test_merge_reads_only_the_partitions_its_batch_touches(spark, small_dir):
+    import tempfile
+
+    from fareline.plans import incremental
+
+    facts = ModelBuild(spark, small_dir, store_models=False).fact_trips()
+    spark.sql("DROP TABLE IF EXISTS pruning_probe")
+    incremental.create_fact_table(facts, "pruning_probe", tempfile.mkdtemp(prefix="prune-") + "/t")
+    batch = incremental.with_fact_partitions(facts.where(F.col("pickup_datetime") >= "2021-06-01"))
+    touched = batch.select(*incremental.FACT_PARTITIONS).distinct()
+    current = spark.table("pruning_probe").join(touched, incremental.FACT_PARTITIONS, "left_semi")
+    assert "dynamicpruningexpression(pickup_month" in plan_text(current)

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: size-checked joins, deduplication, top-k, aggregates, estimates."""

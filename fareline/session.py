@@ -20,7 +20,8 @@ def build_session(master: str = "local[*]", app_name: str = "fareline",
     """Create (or reuse) a session with the settings these jobs assume.
 
     AQE stays on so that joins against small runtime results turn into
-    broadcasts and skewed shuffle partitions are split.  The web UI is off.
+    broadcasts and skewed shuffle partitions are split.  Checkpoint files are
+    removed by Spark once nothing refers to them.  The web UI is off.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -31,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "fareline",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

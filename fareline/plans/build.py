@@ -53,7 +53,7 @@ class ModelBuild:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None,
-                 test_run: bool = False, store_models: bool = True):
+                 test_run: bool = False, store_models: bool | set[str] = True):
         self.spark = spark
         self.data_dir = data_dir
         self.folder = folder or run_folder(spark, "models")
@@ -64,11 +64,13 @@ class ModelBuild:
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Store ``df`` as the replaced table ``name`` in this run's folder.
 
-        With ``store_models`` off (a job that only needs a model's rows as
-        input) the model stays a lazy frame and Catalyst plans it together
-        with the job that reads it.
+        ``store_models`` is true (store every model), false, or the set of
+        model names to store.  A model that is not stored stays a lazy frame
+        and Catalyst plans it together with the job that reads it.
         """
-        if not self.store_models:
+        wanted = (self.store_models if isinstance(self.store_models, bool)
+                  else name in self.store_models)
+        if not wanted:
             return df
         return replace_table(df, name, f"{self.folder}/{name}")
 
@@ -174,28 +176,32 @@ _CHECK_SCHEMA = ("model string, column_name string, check_name string, severity
 
 def run_zone_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the zone lookup as the catalog table ``taxi_zone_lookup`` and read it."""
-    return ModelBuild(spark, data_dir, run_folder(spark, "zone_seed_load")).zone_seed()
+    return ModelBuild(spark, data_dir, run_folder(spark, "zone_seed_load"),
+                      store_models={"taxi_zone_lookup"}).zone_seed()
 
 
 def run_dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the zone dimension table."""
-    return ModelBuild(spark, data_dir, run_folder(spark, "dim_zones")).dim_zones()
+    return ModelBuild(spark, data_dir, run_folder(spark, "dim_zones"),
+                      store_models={"dim_zones"}).dim_zones()
 
 
 def run_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the green and yellow trip fact table."""
-    return ModelBuild(spark, data_dir, run_folder(spark, "fact_trips")).fact_trips()
+    return ModelBuild(spark, data_dir, run_folder(spark, "fact_trips"),
+                      store_models={"fact_trips"}).fact_trips()
 
 
 def run_fact_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the FHV trip fact table."""
-    return ModelBuild(spark, data_dir, run_folder(spark, "fact_fhv_trips")).fact_fhv_trips()
+    return ModelBuild(spark, data_dir, run_folder(spark, "fact_fhv_trips"),
+                      store_models={"fact_fhv_trips"}).fact_fhv_trips()
 
 
 def run_dim_monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the monthly zone revenue table (and the models it reads)."""
-    return ModelBuild(spark, data_dir,
-                      run_folder(spark, "dim_monthly_zone_revenue")).monthly_zone_revenue()
+    """Build and store the monthly zone revenue table; the models it reads stay lazy."""
+    return ModelBuild(spark, data_dir, run_folder(spark, "dim_monthly_zone_revenue"),
+                      store_models={"dim_monthly_zone_revenue"}).monthly_zone_revenue()
 
 
 def run_trip_models_build(spark: SparkSession, data_dir: str) -> DataFrame:

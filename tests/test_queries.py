@@ -94,3 +94,9 @@ def test_wall_clock_answers_ignore_the_session_time_zone(spark, small_dir, name)
         assert_matches_sql(jobs[name](spark, small_dir), small_dir, reference_sql(name), name)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_revenue_adds_up_to_the_facts(spark, request, folder):
+    rows = marts.run_revenue_reconciliation(spark, request.getfixturevalue(folder)).collect()
+    assert rows and all(r.balanced for r in rows)

@@ -123,3 +123,16 @@ def test_quarantine_reasons(spark):
 def test_text_line_count_counts_header_and_empty_lines(spark):
     lines = _lines(spark, [("f.csv", 1, "a"), ("f.csv", 2, ""), ("f.csv", 3, "x")])
     assert file_audits.text_line_count(lines).where(F.col("file_name") == "f.csv").first().lines == 3
+
+
+def test_database_load_replaces_both_tables(spark, small_dir):
+    import uuid
+
+    lines = read_table(spark, small_dir, "trip_csv_lines")
+    zones = read_table(spark, small_dir, "taxi_zone_lookup")
+    url = f"jdbc:derby:memory:replace_{uuid.uuid4().hex[:8]};create=true"
+    first = ingest.csv_to_database(lines, zones, url).count()
+    second = ingest.csv_to_database(lines, zones, url).count()
+    assert first == second
+    from fareline.sinks.tables import jdbc_read
+    assert jdbc_read(spark, url, "zones").count() == 265

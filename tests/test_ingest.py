@@ -136,3 +136,16 @@ def test_database_load_replaces_both_tables(spark, small_dir):
     assert first == second
     from fareline.sinks.tables import jdbc_read
     assert jdbc_read(spark, url, "zones").count() == 265
+
+
+def test_backfill_reports_the_rows_it_appends(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="backfill-")
+    lines = read_table(spark, small_dir, "trip_csv_lines")
+    ingest.lake_backfill(lines, f"{folder}/lake", "yellow", [2019, 2020], [1, 2])
+    spark.sql("DROP TABLE IF EXISTS backfill_probe")
+    rows, report = ingest.warehouse_backfill(spark, f"{folder}/lake", "backfill_probe",
+                                             f"{folder}/wh")
+    assert report.rows == rows.count() > 0
+    rows, report = ingest.warehouse_backfill(spark, f"{folder}/lake", "backfill_probe",
+                                             f"{folder}/wh")
+    assert rows.count() == 2 * report.rows

@@ -149,3 +149,12 @@ def test_backfill_reports_the_rows_it_appends(spark, small_dir):
     rows, report = ingest.warehouse_backfill(spark, f"{folder}/lake", "backfill_probe",
                                              f"{folder}/wh")
     assert rows.count() == 2 * report.rows
+
+
+def test_quarantine_and_loadable_lines_cover_every_data_line(spark, odd_dir):
+    from fareline.sources.csv_lines import lines_with_header, loadable
+
+    lines = read_table(spark, odd_dir, "trip_csv_lines")
+    data = lines_with_header(lines)
+    dropped = file_audits.malformed_lines(lines).where(F.col("reason") != "missing_fields").count()
+    assert dropped + data.where(loadable(data)).count() == data.count()

@@ -158,3 +158,13 @@ def test_quarantine_and_loadable_lines_cover_every_data_line(spark, odd_dir):
     data = lines_with_header(lines)
     dropped = file_audits.malformed_lines(lines).where(F.col("reason") != "missing_fields").count()
     assert dropped + data.where(loadable(data)).count() == data.count()
+
+
+def test_each_source_file_gets_its_own_named_output(spark, small_dir):
+    lines = read_table(spark, small_dir, "trip_csv_lines")
+    out = tempfile.mkdtemp(prefix="conv-") + "/out"
+    ingest.csv_to_parquet(lines, out)
+    folders = sorted(f for f in os.listdir(out) if f.startswith("parquet_file="))
+    sources = sorted({r.file_name for r in lines.where(F.col("file_name").startswith("yellow_"))
+                      .select("file_name").distinct().collect()})
+    assert folders == ["parquet_file=" + s.replace(".csv", ".parquet") for s in sources]

@@ -41,3 +41,11 @@ def test_staging_is_a_view_evaluated_on_read(spark, small_dir):
     build.stg_green()
     table = [t for t in spark.catalog.listTables() if t.name == "stg_green_tripdata"]
     assert table and table[0].isTemporary and table[0].tableType == "TEMPORARY"
+
+
+def test_distinct_bases_agree_between_registered_table_and_stored_copy(spark, small_dir):
+    registered = fhv_tables.run_fhv_distinct_bases(spark, small_dir)
+    copy = tempfile.mkdtemp(prefix="copy-") + "/fhv"
+    read_table(spark, small_dir, "fhv_tripdata").write.parquet(copy)
+    stored = fhv_tables.distinct_affiliated_bases(spark.read.parquet(copy))
+    assert sorted(registered.collect(), key=str) == sorted(stored.collect(), key=str)

@@ -101,7 +101,7 @@ def learn_languages(labelled: DataFrame) -> LanguageProfiles:
     """
     counts = (labelled.select("text", "lang").where("text is not null and lang is not null")
               .mapInArrow(_count_trigrams, "lang string, bucket int, n long")
-              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     names = sorted(counts["lang"].unique())
     table = np.full((BUCKETS, len(names)), 0.5)
     for column, name in enumerate(names):

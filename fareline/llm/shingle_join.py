@@ -84,9 +84,9 @@ def learn_order(docs: DataFrame, size: int) -> TokenSets:
     The order only steers how much work the join does, never its result.
     """
     rows = (docs.select("text").mapInArrow(_OrderCounts(size), "bucket long, n long")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(1 << ORDER_BITS)
-    counts[rows["bucket"].to_numpy(np.int64)] = rows["n"].to_numpy()
+    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return TokenSets(size, np.minimum(255, 8 * np.log2(counts + 1)).astype(np.uint8))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.session import work_root
+from fareline.llm.stored import StepStore
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -16,14 +16,15 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``component`` for each node that is not itself the smallest of its
     component.  Alternating large-star and small-star steps shrink paths to
     stars in a number of steps that grows with the logarithm of the path length;
-    each step is checkpointed, and only a count and a checksum reach the driver.
+    each step is stored, and only a count and a checksum reach the driver.
     """
-    work_root(edges.sparkSession)
-    links = (edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("to"))
-             .where("node <> to").distinct().checkpoint())
+    store = StepStore(edges.sparkSession, "components")
+    links = store.keep(
+        edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("to"))
+        .where("node <> to").distinct())
     seen = _state(links)
     while seen[0]:
-        links = _small_star(_large_star(links)).checkpoint()
+        links = store.keep(_small_star(_large_star(links)))
         state = _state(links)
         if state == seen:
             break

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.session import table_path, work_root
+from fareline.llm.stored import StepStore
+from fareline.session import table_path
 
 MARGINS = ("source", "lang", "topic")
 
@@ -47,31 +48,30 @@ def tempered_targets(cells: DataFrame, margin: str, power: float, share: float)
             .select(margin, (F.pow("total", F.lit(power)) * F.col("scale")).alias("target")))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 12,
-         tolerance: float = 0.002) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], store: StepStore, sweeps: int = 12,
+         tolerance: float = 0.005) -> DataFrame:
     """Scale ``weight`` of each cell so that every margin meets its target.
 
     ``targets`` holds, per margin column, a table of its values and ``target``
     tokens.  A weight never exceeds the cell's ``tokens``, so targets above what the
     corpus has are met as far as it goes.  Sweeps end when no cell changes by more
-    than ``tolerance`` of its tokens.  Cells are checkpointed after each sweep; one
-    number per sweep reaches the driver.
+    than ``tolerance`` of its tokens.  Cells are stored after each sweep; one number
+    per sweep reaches the driver.
     """
     for _ in range(sweeps):
-        before = cells
+        scaled = cells.withColumn("before", F.col("weight"))
         for margin, target in targets.items():
-            factor = (cells.groupBy(margin).agg(F.sum("weight").alias("now"))
-                      .join(target, margin)
+            factor = (scaled.groupBy(margin).agg(F.sum("weight").alias("now")).join(target, margin)
                       .select(margin, (F.col("target") / F.greatest("now", F.lit(1e-9))).alias("by")))
-            cells = (cells.join(factor, margin)
-                     .withColumn("weight", F.least("tokens", F.col("weight") * F.col("by")))
-                     .drop("by"))
-        cells = cells.withColumn("moved", F.abs(F.col("weight") - F.col("previous"))
-                                 / F.greatest("tokens", F.lit(1.0)))
-        cells = cells.withColumn("previous", F.col("weight")).checkpoint()
-        if (cells.agg(F.max("moved")).first()[0] or 0) <= tolerance:
+            scaled = (scaled.join(factor, margin)
+                      .withColumn("weight", F.least("tokens", F.col("weight") * F.col("by")))
+                      .drop("by"))
+        scaled = store.keep(scaled)
+        moved = scaled.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.col("tokens"))).first()[0]
+        cells = scaled.drop("before")
+        if (moved or 0) <= tolerance:
             break
-    return cells.select(*before.columns[:len(MARGINS)], "tokens", "weight")
+    return cells
 
 
 def mix_sources(docs: DataFrame, share: float = 0.7, powers: dict[str, float] | None = None,
@@ -88,21 +88,22 @@ def mix_sources(docs: DataFrame, share: float = 0.7, powers: dict[str, float] |
     the id, the text and ``seed`` alone, so a repeated task or run draws the same
     documents, and repeated rows stay together.
     """
-    work_root(docs.sparkSession)
+    store = StepStore(docs.sparkSession, "mixing")
     powers = powers or dict.fromkeys(MARGINS, 0.7)
     marked = docs.select(
         "doc_id", *(F.coalesce(F.col(name).cast("string"), F.lit("unknown")).alias(name)
                     for name in MARGINS[:2]),
         topic_of("text").alias("topic"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).alias("n_tokens"),
-        F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")).checkpoint()
+        F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"))
+    marked = store.keep(marked)
     cells = (marked.where("n_tokens > 0").groupBy(*MARGINS)
              .agg(F.sum("n_tokens").cast("double").alias("tokens"))
-             .withColumn("weight", F.col("tokens") * share)
-             .withColumn("previous", F.col("weight")).checkpoint())
-    targets = {margin: tempered_targets(cells, margin, powers[margin], share).checkpoint()
+             .withColumn("weight", F.col("tokens") * share))
+    cells = store.keep(cells)
+    targets = {margin: store.keep(tempered_targets(cells, margin, powers[margin], share))
                for margin in MARGINS}
-    chances = (rake(cells, targets)
+    chances = (rake(cells, targets, store)
                .select(*MARGINS, (F.col("weight") / F.col("tokens")).alias("probability")))
     uniform = F.pmod("draw", F.lit(1 << 52)) / float(1 << 52)
     return (marked.join(chances, list(MARGINS), "left")

@@ -48,7 +48,7 @@ def tempered_targets(cells: DataFrame, margin: str, power: float, share: float)
             .select(margin, (F.pow("total", F.lit(power)) * F.col("scale")).alias("target")))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], store: StepStore, sweeps: int = 12,
+def rake(cells: DataFrame, targets: dict[str, DataFrame], store: StepStore, sweeps: int = 8,
          tolerance: float = 0.005) -> DataFrame:
     """Scale ``weight`` of each cell so that every margin meets its target.
 

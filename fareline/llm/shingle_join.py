@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.components import connected_components
@@ -262,29 +262,37 @@ def _linked_classes(docs: DataFrame, members: DataFrame, classes: DataFrame,
               .agg(F.min("set_key").alias("block"), F.max("set_key").alias("other"))
               .where("block <> other").drop("other"))
     block_members = (tokens.join(shared, "token").select("set_key", "block").distinct()
-                     .join(classes, "set_key").select("block", "set_key", "first_id", "size")
+                     .join(classes, "set_key").select("block", "set_key", "first_id", "size"))
+    # Linked sets are of similar size, so a block falls apart wherever sizes leave a gap.
+    by_size = Window.partitionBy("block").orderBy("size", "first_id")
+    gap = F.coalesce(100 * F.lag("size").over(by_size) < percent * F.col("size"), F.lit(False))
+    block_members = (block_members.withColumn("gap", gap.cast("int"))
+                     .withColumn("band", F.sum("gap").over(by_size).cast("int")).drop("gap")
                      .checkpoint())
-    parts = (block_members.groupBy("block")
-             .agg(F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("parts")))
-    wanted = (block_members.join(parts, "block").groupBy("first_id", "set_key")
-              .agg(F.collect_list(F.struct("block", "parts")).alias("blocks")))
+    parts = (block_members.groupBy("block", "band")
+             .agg(F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("parts"),
+                  F.count("*").alias("members"))
+             .where("members > 1").drop("members"))
+    wanted = (block_members.join(parts, ["block", "band"]).groupBy("first_id", "set_key")
+              .agg(F.collect_list(F.struct("block", "band", "parts")).alias("blocks")))
     sets = (docs.join(wanted, F.col("doc_id") == F.col("first_id"))
             .select("doc_id", "text", "set_key", "blocks")
             .mapInArrow(_SetReader(token_sets),
-                        "doc_id long, blocks array<struct<block:long,parts:int>>, tokens binary"))
+                        "doc_id long, blocks array<struct<block:long,band:int,parts:int>>, "
+                        "tokens binary"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     placed = (sets.select("doc_id", "tokens", F.explode("blocks").alias("at"))
-              .select("doc_id", "tokens", "at.block", "at.parts").withColumn("own", own)
+              .select("doc_id", "tokens", "at.block", "at.band", "at.parts").withColumn("own", own)
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .where("parts = 1 or own <> with")
-              .select("block", F.least("own", "with").alias("low"),
+              .select("block", "band", F.least("own", "with").alias("low"),
                       F.greatest("own", "with").alias("high"), "doc_id", "tokens"))
     linker = _BlockLinker(percent)
 
     def link(block: pa.Table) -> pa.Table:
         return linker.link(block)
 
-    return placed.groupBy("block", "low", "high").applyInArrow(link, "doc_id long, linked long")
+    return placed.groupBy("block", "band", "low", "high").applyInArrow(link, "doc_id long, linked long")
 
 
 def run_shingle_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from fareline.session import table_path, work_root
 ORDER_BITS = 18
 # Tokens that one block holds at most before it is split into pairs of parts.
 BLOCK_TOKENS = 600_000
+# One more shared token is asked for with each so many tokens of a set.
+SHARED_EVERY = 20
 # Bytes of one overlap table between block tokens and members.
 _TABLE_BYTES = 48 << 20
 
@@ -90,6 +92,11 @@ def learn_order(docs: DataFrame, size: int) -> TokenSets:
     return TokenSets(size, np.minimum(255, 8 * np.log2(counts + 1)).astype(np.uint8))
 
 
+def shared_tokens(size: int) -> int:
+    """How many of its first tokens a set of this size surely shares with a similar one."""
+    return 1 + size // SHARED_EVERY
+
+
 class _Describer:
     """Size, identity and first tokens of each document's set."""
 
@@ -99,10 +106,10 @@ class _Describer:
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = self.token_sets(batch.column("text"))
-            # A similar set shares at least this share of the tokens, so it misses few enough
-            # for one of the first tokens to be shared.
-            first = [tokens[:len(tokens) + self.percent * len(tokens) // -100 + 1]
-                     if len(tokens) else tokens for tokens in sets]
+            # A similar set holds at least ``percent`` per cent of the tokens.  It misses so few
+            # that several of the first tokens are shared.
+            first = [tokens[:len(tokens) + self.percent * len(tokens) // -100
+                            + shared_tokens(len(tokens))] for tokens in sets]
             keys = [set_keys(tokens) for tokens in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()),
@@ -240,7 +247,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     members = docs.mapInArrow(_Describer(token_sets, percent), DESCRIPTION).checkpoint()
     classes = (members.where("n_shingles > 0 and doc_id is not null")
                .groupBy("set_key", "set_check")
-               .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size")))
+               .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"),
+                    F.count("*").alias("copies")))
     links = _linked_classes(docs, members, classes, token_sets, percent)
     groups = connected_components(links, "doc_id", "linked")
     named = (classes.join(groups, F.col("first_id") == F.col("node"), "left")
@@ -261,8 +269,13 @@ def _linked_classes(docs: DataFrame, members: DataFrame, classes: DataFrame,
     shared = (tokens.groupBy("token")
               .agg(F.min("set_key").alias("block"), F.max("set_key").alias("other"))
               .where("block <> other").drop("other"))
-    block_members = (tokens.join(shared, "token").select("set_key", "block").distinct()
-                     .join(classes, "set_key").select("block", "set_key", "first_id", "size"))
+    # A set whose first tokens are hardly found elsewhere has no similar one.  The smallest
+    # partner counts, and each copy of a set adds its tokens once more.
+    least = 1 + F.floor(F.ceil(F.col("size") * percent / 100) / SHARED_EVERY)
+    block_members = (tokens.join(shared, "token").groupBy("set_key")
+                     .agg(F.count("*").alias("found"), F.collect_set("block").alias("blocks"))
+                     .join(classes, "set_key").where(F.col("found") >= F.col("copies") * least)
+                     .select("set_key", "first_id", "size", F.explode("blocks").alias("block")))
     # Linked sets are of similar size, so a block falls apart wherever sizes leave a gap.
     by_size = Window.partitionBy("block").orderBy("size", "first_id")
     gap = F.coalesce(100 * F.lag("size").over(by_size) < percent * F.col("size"), F.lit(False))

@@ -272,10 +272,21 @@ def _linked_classes(docs: DataFrame, members: DataFrame, classes: DataFrame,
     # A set whose first tokens are hardly found elsewhere has no similar one.  The smallest
     # partner counts, and each copy of a set adds its tokens once more.
     least = 1 + F.floor(F.ceil(F.col("size") * percent / 100) / SHARED_EVERY)
-    block_members = (tokens.join(shared, "token").groupBy("set_key")
-                     .agg(F.count("*").alias("found"), F.collect_set("block").alias("blocks"))
-                     .join(classes, "set_key").where(F.col("found") >= F.col("copies") * least)
-                     .select("set_key", "first_id", "size", F.explode("blocks").alias("block")))
+    similar = (tokens.join(shared, "token").groupBy("set_key")
+               .agg(F.count("*").alias("found"), F.collect_set("block").alias("blocks"))
+               .join(classes, "set_key").where(F.col("found") >= F.col("copies") * least)
+               .select("set_key", "first_id", "size", "blocks").checkpoint())
+    # Blocks that share members are families of near copies.  A family that fits into one block
+    # becomes one, so that its sets travel once.
+    families = connected_components(
+        similar.select("set_key", F.explode("blocks").alias("block")), "set_key", "block")
+    related = (similar.join(families, F.col("set_key") == F.col("node"), "left")
+               .withColumn("family", F.coalesce("component", "set_key")))
+    small = (related.groupBy("family").agg(F.sum("size").alias("tokens"))
+             .where(F.col("tokens") <= BLOCK_TOKENS).drop("tokens").withColumn("fits", F.lit(True)))
+    block = F.explode(F.when(F.col("fits"), F.array("family")).otherwise(F.col("blocks")))
+    block_members = (related.join(small, "family", "left")
+                     .select("set_key", "first_id", "size", block.alias("block")))
     # Linked sets are of similar size, so a block falls apart wherever sizes leave a gap.
     by_size = Window.partitionBy("block").orderBy("size", "first_id")
     gap = F.coalesce(100 * F.lag("size").over(by_size) < percent * F.col("size"), F.lit(False))

@@ -299,7 +299,8 @@ def _linked_classes(docs: DataFrame, members: DataFrame, classes: DataFrame,
              .where("members > 1").drop("members"))
     wanted = (block_members.join(parts, ["block", "band"]).groupBy("first_id", "set_key")
               .agg(F.collect_list(F.struct("block", "band", "parts")).alias("blocks")))
-    sets = (docs.join(wanted, F.col("doc_id") == F.col("first_id"))
+    # What is wanted grows with the corpus, so it is not broadcast at any size.
+    sets = (docs.join(wanted.hint("merge"), F.col("doc_id") == F.col("first_id"))
             .select("doc_id", "text", "set_key", "blocks")
             .mapInArrow(_SetReader(token_sets),
                         "doc_id long, blocks array<struct<block:long,band:int,parts:int>>, "

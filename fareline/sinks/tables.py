@@ -28,17 +28,6 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def append_rows(df: DataFrame, location: str, max_records_per_file: int | None = None,
-                partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a Parquet table folder, in files of at most ``max_records_per_file`` rows."""
-    writer = df.write.mode("append").format("parquet")
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
-
-
 def overwrite_partitions(df: DataFrame, location: str, partition_by: Sequence[str],
                          compression: str | None = None) -> None:
     """Replace only the partitions present in ``df``; others stay untouched.
@@ -53,13 +42,6 @@ def overwrite_partitions(df: DataFrame, location: str, partition_by: Sequence[st
     writer.save(location)
 
 
-def parquet_write(df: DataFrame, location: str, compression: str = "gzip",
-                  mode: str = "overwrite") -> str:
-    """Write ``df`` to the lake as Parquet with the given codec; return the location."""
-    df.write.mode(mode).option("compression", compression).parquet(location)
-    return location
-
-
 def repartition_write(df: DataFrame, location: str, files: int = 12) -> str:
     """Spread rows evenly over ``files`` Parquet files; fails if ``location`` exists."""
     df.repartition(files).write.mode("errorifexists").parquet(location)

@@ -50,12 +50,6 @@ YELLOW_TYPED = [
     ("tip_amount", "double"), ("tolls_amount", "double"), ("improvement_surcharge", "double"),
     ("total_amount", "double"), ("congestion_surcharge", "double"),
 ]
-# Yellow converted without cleaning: timestamps and flag stay text, the rest double.
-YELLOW_UNCLEANED = [
-    (name, "text" if name in ("tpep_pickup_datetime", "tpep_dropoff_datetime",
-                              "store_and_fwd_flag") else "double")
-    for name, _ in YELLOW_TYPED
-]
 # The declared FHV schema, bound by position whatever the header says.
 FHV_DECLARED = [
     ("dispatching_base_num", "text"), ("pickup_datetime", "timestamp"),
@@ -64,6 +58,22 @@ FHV_DECLARED = [
 ]
 
 
+def _uncleaned(typed: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Columns as converted without cleaning: times and texts stay text, the rest is double."""
+    return [(name, "text" if kind in ("timestamp", "text") else "double") for name, kind in typed]
+
+
+UNCLEANED = {"yellow": _uncleaned(YELLOW_TYPED), "green": _uncleaned(GREEN_TYPED),
+             "fhv": _uncleaned(FHV_DECLARED)}
+
+
+def uncleaned_columns(service: str) -> list[tuple[str, str]]:
+    """Column names and kinds of a service's files converted without cleaning."""
+    if service not in UNCLEANED:
+        raise ValueError(f"unknown service {service!r}; known are {', '.join(UNCLEANED)}")
+    return UNCLEANED[service]
+
+
 # Spark SQL type of each field kind.
 KIND_TYPES = {"double": "double", "bigint": "bigint", "int": "int",
               "timestamp": "timestamp_ntz", "text": "string"}
@@ -113,13 +123,15 @@ HEADER_BROADCAST_FILES = 200_000
 def lines_with_header(lines: DataFrame) -> DataFrame:
     """Data lines (line_no > 1) with ``fields`` and their file's ``header`` fields.
 
-    Columns: file_name, line_no, line, fields, header, n_fields, n_header.
+    Columns: file_name, line_no, line, fields, header, header_names (lower case),
+    n_fields, n_header.
     The header side holds one row per file; after its row count is checked
     it is broadcast, so the lines themselves are never shuffled.
     """
     headers = broadcast_bounded(
         lines.where(F.col("line_no") == 1)
-             .select("file_name", split_fields(F.col("line")).alias("header")),
+             .select("file_name", split_fields(F.col("line")).alias("header"),
+                     split_fields(F.lower("line")).alias("header_names")),
         HEADER_BROADCAST_FILES)
     data = (lines.where(F.col("line_no") > 1)
             .select("file_name", "line_no", "line", split_fields(F.col("line")).alias("fields")))
@@ -135,10 +147,10 @@ def loadable(df: DataFrame) -> Column:
 
 def bind_by_header(df: DataFrame, spec: Sequence[tuple[str, str]],
                    keep: Sequence[str] = ()) -> DataFrame:
-    """Typed columns bound by header name; a missing column or short line gives null."""
+    """Typed columns bound by header name, ignoring case; a missing column or short line gives null."""
     cols = [F.col(c) for c in keep]
     for name, kind in spec:
-        pos = F.array_position(F.col("header"), F.lit(name))
+        pos = F.array_position(F.col("header_names"), F.lit(name.lower()))
         text = F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
         cols.append(parse_field(text, kind).alias(name))
     return df.select(*cols)

@@ -63,10 +63,10 @@ def run_daily_pickups_stream(spark: SparkSession, trips: DataFrame, table: str,
 def run_streaming_fhv_daily_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored FHV trips into daily pickup counts per zone."""
     from fareline.session import run_folder
-    from fareline.streaming.sources import parquet_stream
+    from fareline.streaming.sources import table_stream
 
     folder = run_folder(spark, "streaming_fhv_daily_pickups")
     spark.sql("DROP TABLE IF EXISTS fhv_daily_pickups")
-    return run_daily_pickups_stream(spark, parquet_stream(spark, data_dir, "fhv_tripdata.parquet"),
+    return run_daily_pickups_stream(spark, table_stream(spark, data_dir, "fhv_tripdata"),
                                     "fhv_daily_pickups", f"{folder}/fhv_daily_pickups",
                                     f"{folder}/_checkpoint")

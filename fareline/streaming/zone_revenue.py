@@ -83,11 +83,11 @@ def run_streaming_yellow_zone_revenue(spark: SparkSession, data_dir: str) -> Dat
     from fareline.plans.core import dim_zones
     from fareline.session import run_folder
     from fareline.sources.tables import read_table, zone_seed
-    from fareline.streaming.sources import parquet_stream
+    from fareline.streaming.sources import table_stream
 
     folder = run_folder(spark, "streaming_yellow_zone_revenue")
     for table in ("yellow_staged_store", "yellow_zone_revenue_live"):
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     zones = dim_zones(zone_seed(read_table(spark, data_dir, "taxi_zone_lookup"))).cache()
-    return run_zone_revenue_stream(spark, parquet_stream(spark, data_dir, "yellow_tripdata.parquet"),
+    return run_zone_revenue_stream(spark, table_stream(spark, data_dir, "yellow_tripdata"),
                                    zones, folder)

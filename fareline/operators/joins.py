@@ -47,10 +47,3 @@ def join_two_roles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return (trips
             .join(zone_role(dim, "pickup"), "pickup_locationid", "inner")
             .join(zone_role(dim, "dropoff"), "dropoff_locationid", "inner"))
-
-
-def join_lookup(trips: DataFrame, lookup: DataFrame, trip_key: str, lookup_key: str) -> DataFrame:
-    """Inner join of trips to a lookup whose key may be typed differently (e.g. text)."""
-    dim = broadcast_bounded(lookup)
-    key_type = trips.schema[trip_key].dataType.simpleString()
-    return trips.join(dim, trips[trip_key] == dim[lookup_key].cast(key_type), "inner")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from fareline.functions.columns import (
     decimal_mean, duration_minutes, month_start, payment_label, trunc_month,
 )
+from fareline.operators.joins import broadcast_bounded
 from fareline.operators.topk import top_k_per_group
-
+from fareline.session import work_root
 
 
 def _trips():
@@ -105,6 +106,43 @@ def tip_rate_by_zone(facts: DataFrame) -> DataFrame:
                        "tip_amount", "fare_amount", rate.alias("tip_rate"))
 
 
+def congestion_surcharge_coverage(facts: DataFrame) -> DataFrame:
+    """Share of trips charged the congestion surcharge, per pickup zone and month.
+
+    Zero, refunded and missing surcharges are not charged; missing ones are also
+    counted on their own, so a month without records differs from one without
+    charges.
+    """
+    surcharge = F.col("congestion_surcharge")
+    counts = (facts.groupBy("pickup_locationid", trunc_month("pickup_datetime").alias("revenue_month"),
+                            "pickup_zone")
+              .agg(_trips(), F.count_if(surcharge > 0).alias("charged_trips"),
+                   F.count_if(surcharge.isNull()).alias("unrecorded_trips")))
+    return counts.withColumn("charged_share", F.col("charged_trips") / F.col("trips"))
+
+
+# Service zones that count as airports.
+AIRPORT_SERVICE_ZONES = ("Airports", "Airfield")
+
+
+def airport_trip_revenue(facts: DataFrame, fhv_facts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue to or from airport zones, per service and month.
+
+    A trip between two airports counts once.  FHV records carry no fares, so their
+    revenue is null.
+    """
+    airports = broadcast_bounded(zones.where(F.col("service_zone").isin(*AIRPORT_SERVICE_ZONES))
+                                 .select(F.col("locationid").alias("airport")))
+    columns = ["pickup_locationid", "dropoff_locationid", "pickup_datetime"]
+    trips = facts.select("service_type", *columns, "total_amount").unionByName(
+        fhv_facts.select(F.lit("FHV").alias("service_type"), *columns,
+                         F.lit(None).cast(facts.schema["total_amount"].dataType).alias("total_amount")))
+    at_airport = F.col("airport").isin(F.col("pickup_locationid"), F.col("dropoff_locationid"))
+    return (trips.join(airports, at_airport, "left_semi")
+            .groupBy("service_type", trunc_month("pickup_datetime").alias("revenue_month"))
+            .agg(_trips(), F.sum("total_amount").cast("decimal(38,9)").alias("total_amount")))
+
+
 def top_zones_per_month(facts: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` busiest pickup zones of each month and service (ties to the smaller id).
 
@@ -220,21 +258,20 @@ def zone_pair_duration_outliers(facts: DataFrame, factor: float = OUTLIER_FACTOR
     """Trips lasting at least ``factor`` times the median duration of their zone pair.
 
     Only trips whose dropoff is not before their pickup count.  Pair medians
-    come from bounded-memory quantile summaries (exact while a pair has fewer
-    than 10,000 trips), so a busy pair never gathers its trips in one task;
-    the per-pair table (at most services x zones x zones rows) is broadcast
-    after a size check to flag the trips.
+    are exact.  Spark keeps one counter per distinct duration of a pair, in
+    whole seconds, so a busy pair never gathers its trips in one task.  The
+    per-pair table (at most services x zones x zones rows) is computed once
+    and broadcast after a size check to flag the trips.
     """
-    from fareline.operators.approx import approx_quantiles
-    from fareline.operators.joins import broadcast_bounded
-
+    work_root(facts.sparkSession)
     pair = ["service_type", "pickup_locationid", "dropoff_locationid"]
     timed = (facts.where(F.col("dropoff_datetime") >= F.col("pickup_datetime"))
              .withColumn("duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime")))
     pairs = (timed.groupBy(*pair)
              .agg(F.count(F.lit(1)).cast("bigint").alias("pair_trips"),
-                  approx_quantiles("duration_minutes", [0.5])[0].alias("pair_median_minutes"))
-             .where((F.col("pair_trips") >= min_pair_trips) & (F.col("pair_median_minutes") > 0)))
+                  F.percentile("duration_minutes", 0.5).alias("pair_median_minutes"))
+             .where((F.col("pair_trips") >= min_pair_trips) & (F.col("pair_median_minutes") > 0))
+             .checkpoint())
     flagged = timed.join(broadcast_bounded(pairs), pair, "inner")
     return (flagged.where(F.col("duration_minutes") >= F.lit(factor) * F.col("pair_median_minutes"))
             .select("service_type", "tripid", "pickup_locationid", "dropoff_locationid",
@@ -315,6 +352,16 @@ def run_tip_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return tip_rate_by_zone(_build(spark, data_dir, "tip_rate_by_zone").fact_trips())
 
 
+def run_congestion_surcharge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return congestion_surcharge_coverage(
+        _build(spark, data_dir, "congestion_surcharge_coverage").fact_trips())
+
+
+def run_airport_trip_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    build = _build(spark, data_dir, "airport_trip_revenue")
+    return airport_trip_revenue(build.fact_trips(), build.fact_fhv_trips(), build.dim_zones())
+
+
 def run_top_zones_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_zones_per_month(_build(spark, data_dir, "top_zones_per_month").fact_trips())
 

@@ -5,10 +5,10 @@ WITH timed AS (
   WHERE dropoff_datetime >= pickup_datetime
 ), pairs AS (
   SELECT service_type, pickup_locationid, dropoff_locationid, count(*) AS pair_trips,
-         quantile_disc(duration_minutes, 0.5) AS pair_median_minutes
+         median(duration_minutes) AS pair_median_minutes
   FROM timed
   GROUP BY 1, 2, 3
-  HAVING count(*) >= 20 AND quantile_disc(duration_minutes, 0.5) > 0
+  HAVING count(*) >= 20 AND median(duration_minutes) > 0
 )
 SELECT t.service_type, t.tripid, t.pickup_locationid, t.dropoff_locationid, t.pickup_datetime,
        t.duration_minutes, p.pair_median_minutes, p.pair_trips

@@ -51,11 +51,13 @@ def work_root(spark: SparkSession) -> str:
     context_dir = _context_checkpoint_dir(spark)
     if not root:
         root = context_dir
+    if not root and not spark.conf.get("spark.master", "local").split("[")[0] == "local":
+        raise ValueError("spark.checkpoint.dir is not set; on a cluster it must name a shared folder")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_fareline_checkpoints"
     if not context_dir:
-        _set_context_checkpoint_dir(spark, root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -67,13 +69,6 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
-def _set_context_checkpoint_dir(spark: SparkSession, folder: str) -> None:
-    try:
-        spark.sparkContext.setCheckpointDir(folder)
-    except Exception:
-        pass
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared work root."""
     return f"{work_root(spark)}/fareline/{job}-{uuid.uuid4().hex[:12]}"

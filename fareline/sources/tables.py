@@ -15,17 +15,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def parquet_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read a Parquet file, folder or list of them; filters and projections reach the scan."""
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.parquet(*paths)
-
-
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table or view by name."""
-    return spark.table(name)
-
-
 def register_external_table(spark: SparkSession, name: str, location: str,
                             partitioned: bool = False) -> DataFrame:
     """Register Parquet files as an unmanaged catalog table without copying them.

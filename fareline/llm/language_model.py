@@ -208,7 +208,7 @@ class _Scorer:
             rare = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[~held].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row + np.arange(len(batch))), batch.column("doc_id").cast(pa.int64()),
-                 pa.array(np.diff(bounds)), pa.array(np.add.reduceat(held.astype(np.int64), firsts)),
+                 pa.array(np.diff(bounds)), pa.array(np.add.reduceat((counts > 0).astype(np.int64), firsts)),
                  pa.array(np.add.reduceat(word_part, firsts)),
                  pa.array(np.add.reduceat(class_part.astype(float), firsts)), rare],
                 ["row", "doc_id", "n_tokens", "n_known", "word_part", "class_part", "rare"])

@@ -119,11 +119,12 @@ def estimate_posteriors(patterns: np.ndarray, counts: np.ndarray, steps: int = 5
     fit = np.choose(np.minimum(against, 2), [0.99, 0.4, 0.02])
     for _ in range(steps):
         logs = []
-        for belief in (fit, 1 - fit):
+        # Before any count, a heuristic hardly ever accuses a fit document.
+        for belief, prior in ((fit, (0.01, 1.0)), (1 - fit, (1.0, 1.0))):
             weight = counts * belief
             log = np.full(len(patterns), np.log((weight.sum() + 1) / (counts.sum() + 2)))
             for column in votes.T:
-                said = [weight[column == vote].sum() + 0.5 for vote in (UNFIT, FIT)]
+                said = [weight[column == vote].sum() + prior[vote] for vote in (UNFIT, FIT)]
                 chance = np.log(np.array(said) / sum(said))
                 log += np.where(column == SILENT, 0, chance[np.minimum(column, 1)])
             logs.append(log)

@@ -26,7 +26,7 @@ ORDER_BITS = 18
 # Tokens that one block holds at most before it is split into pairs of parts.
 BLOCK_TOKENS = 600_000
 # One more shared token is asked for with each so many tokens of a set.
-SHARED_EVERY = 8
+SHARED_EVERY = 20
 # Bytes of one overlap table between block tokens and members.
 _TABLE_BYTES = 48 << 20
 

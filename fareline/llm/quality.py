@@ -33,7 +33,7 @@ HEURISTICS = {
     "capitals": (0.6, 0.4),           # share of capitals among A-Z letters
     "echoes": (0.3, 0.1),             # share of words equal to the word before
     "repeated_pairs": (0.6, 0.45),    # share of word pairs seen before in the text
-    "signs": (0.09, 0.07),            # share of signs among all bytes but white space
+    "signs": (0.1, 0.07),             # share of signs among all bytes but white space
     "insults": (1.0, 1.0),            # insults
     "insult_density": (0.002, 0.001),  # insults per word
 }

@@ -20,12 +20,10 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     return df.withColumn(rank_column, F.row_number().over(window)).where(F.col(rank_column) <= k)
 
 
-def row_limit(df: DataFrame, n: int | None, order: Sequence[str] = ()) -> DataFrame:
-    """Cap a frame at ``n`` rows when ``n`` is set (test mode), else return it whole.
+def row_limit(df: DataFrame, n: int, order: Sequence[str] = ()) -> DataFrame:
+    """Cap a frame at ``n`` rows.
 
     With ``order`` the kept rows are the first ``n`` by it, so a capped run is
     repeatable.
     """
-    if n is None:
-        return df
     return (df.orderBy(*order) if order else df).limit(n)

@@ -91,8 +91,15 @@ def run_fhv_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_fhv_bases_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct affiliated bases with March 2019 pickups, from the partitioned table."""
-    return bases_in_range(run_fhv_partitioned_table(spark, data_dir))
+    """Distinct affiliated bases with March 2019 pickups, from a partitioned table of that month."""
+    lo, hi = "2019-03-01", "2019-03-31"
+    pickup = F.col("pickup_datetime")
+    fhv = (spark.read.parquet(table_path(data_dir, "fhv_tripdata"))
+           .where((pickup >= F.lit(lo).cast("timestamp_ntz"))
+                  & (pickup < F.date_add(F.lit(hi).cast("date"), 1).cast("timestamp_ntz"))))
+    table = replace_fhv_partitioned(spark, fhv, run_folder(spark, "fhv_bases_in_range"),
+                                    "fhv_tripdata_in_range")
+    return bases_in_range(table, lo, hi)
 
 
 def run_fhv_affiliated_bases_normalized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ input order.  Staged models are published as views, evaluated on read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import code_to_bigint, payment_label, to_money, trip_key
@@ -24,8 +24,9 @@ from fareline.sources.tables import read_table
 # Rows kept by a staging model in test mode.
 TEST_RUN_ROWS = 100
 
-# Output columns that make up (or derive from) a deduplication key.
-_TAXI_KEY = ("tripid", "vendorid", "pickup_datetime")
+# Output columns that never decide between rows of one key: the key itself and what follows
+# from other columns.
+_TAXI_KEY = ("tripid", "vendorid", "pickup_datetime", "payment_type_description")
 _FHV_KEY = ("tripid", "pickup_datetime", "dispatching_base_num")
 
 
@@ -37,17 +38,16 @@ FHV_ORDER = [c for c in STAGED_FHV_COLUMNS if c not in _FHV_KEY]
 
 
 def typed_taxi_trips(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
-    """Green or yellow trips with a vendor, typed and keyed but not yet deduplicated.
+    """Green or yellow trips with a vendor, typed but not yet deduplicated.
 
-    Returns the 22 staged columns plus the raw key columns ``TAXI_KEY_COLUMNS``.
+    Returns the raw key columns ``TAXI_KEY_COLUMNS`` and the staged columns, except the trip
+    key and the payment label.  Those follow from the others, so staging adds them after the
+    deduplication shuffle.
     """
-    vendor = code_to_bigint("VendorID")
-    payment = code_to_bigint("payment_type")
     staged = raw.where(F.col("VendorID").isNotNull()).select(
         F.col("VendorID").alias("__vendor_key"),
         F.col(spec.pickup).alias("__pickup_key"),
-        trip_key(vendor, spec.pickup).alias("tripid"),
-        vendor.alias("vendorid"),
+        code_to_bigint("VendorID").alias("vendorid"),
         code_to_bigint("RatecodeID").alias("ratecodeid"),
         code_to_bigint("PULocationID").alias("pickup_locationid"),
         code_to_bigint("DOLocationID").alias("dropoff_locationid"),
@@ -67,26 +67,41 @@ def typed_taxi_trips(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
          else F.lit(0).cast(MONEY)).alias("ehail_fee"),
         to_money("improvement_surcharge").alias("improvement_surcharge"),
         to_money("total_amount").alias("total_amount"),
-        payment.alias("payment_type"),
-        payment_label(payment).alias("payment_type_description"),
+        code_to_bigint("payment_type").alias("payment_type"),
         to_money("congestion_surcharge").alias("congestion_surcharge"),
     )
     return staged
 
 
+def first_keys(typed: DataFrame, keys: list[str], trip: Column) -> DataFrame:
+    """The rows of the first ``TEST_RUN_ROWS`` deduplication keys, by trip key.
+
+    Only the key columns of all rows are read to choose them.
+    """
+    names = [f"__first{i}" for i in range(len(keys))]
+    distinct = typed.select(*keys).distinct().withColumn("__trip", trip)
+    chosen = row_limit(distinct, TEST_RUN_ROWS, ["__trip", *keys]).select(*keys).toDF(*names)
+    same = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, names)]
+    return typed.join(F.broadcast(chosen), same, "left_semi")
+
+
 def stage_taxi_trips(raw: DataFrame, spec: ServiceSpec, test_run: bool = False) -> DataFrame:
     """Stage green or yellow trips (22 columns, one row per vendor and pickup time)."""
-    deduped = first_per_key(typed_taxi_trips(raw, spec), TAXI_KEY_COLUMNS, TAXI_ORDER)
-    return row_limit(deduped.select(*STAGED_TAXI_COLUMNS),
-                     TEST_RUN_ROWS if test_run else None, ["tripid"])
+    typed = typed_taxi_trips(raw, spec)
+    if test_run:
+        typed = first_keys(typed, TAXI_KEY_COLUMNS,
+                           trip_key(code_to_bigint("__vendor_key"), "__pickup_key"))
+    return (first_per_key(typed, TAXI_KEY_COLUMNS, TAXI_ORDER)
+            .withColumns({"tripid": trip_key("vendorid", "pickup_datetime"),
+                          "payment_type_description": payment_label("payment_type")})
+            .select(*STAGED_TAXI_COLUMNS))
 
 
 def stage_fhv_trips(raw: DataFrame, test_run: bool = False) -> DataFrame:
     """Stage FHV trips (8 columns, one row per base and pickup time, nothing filtered)."""
-    staged = raw.select(
+    typed = raw.select(
         F.col("dispatching_base_num").alias("__base_key"),
         F.col("pickup_datetime").alias("__pickup_key"),
-        trip_key("dispatching_base_num", "pickup_datetime").alias("tripid"),
         code_to_bigint("PULocationID").alias("pickup_locationid"),
         code_to_bigint("DOLocationID").alias("dropoff_locationid"),
         F.col("pickup_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
@@ -96,9 +111,11 @@ def stage_fhv_trips(raw: DataFrame, test_run: bool = False) -> DataFrame:
         F.col("dispatching_base_num").cast("string").alias("dispatching_base_num"),
         F.col("Affiliated_base_number").cast("string").alias("affiliated_base_number"),
     )
-    deduped = first_per_key(staged, FHV_KEY_COLUMNS, FHV_ORDER)
-    return row_limit(deduped.select(*STAGED_FHV_COLUMNS),
-                     TEST_RUN_ROWS if test_run else None, ["tripid"])
+    if test_run:
+        typed = first_keys(typed, FHV_KEY_COLUMNS, trip_key("__base_key", "__pickup_key"))
+    return (first_per_key(typed, FHV_KEY_COLUMNS, FHV_ORDER)
+            .withColumn("tripid", trip_key("dispatching_base_num", "pickup_datetime"))
+            .select(*STAGED_FHV_COLUMNS))
 
 
 def stage_green(raw: DataFrame, test_run: bool = False) -> DataFrame:

@@ -90,8 +90,24 @@ def jdbc_replace(df: DataFrame, url: str, table: str, properties: dict | None =
     df.write.jdbc(url, table, mode="overwrite", properties=props)
 
 
-def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    """Read a database table back, timestamps without a time zone."""
+def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              time_column: str | None = None, edges: Sequence[str] = (),
+              max_connections: int = 16) -> DataFrame:
+    """Read a database table back, timestamps without a time zone.
+
+    With ``time_column`` (named as the database's SQL quotes it) and ``edges``
+    (``YYYY-MM-DD`` days), the table is read in parallel: one range between each
+    two edges, one before the first, one from the last on, and one for nulls, so
+    each row is read once.  At most ``max_connections`` ranges are read at a time.
+    """
     props = dict(properties or {})
     props.setdefault("preferTimestampNTZ", "true")
-    return spark.read.jdbc(url, table, properties=props)
+    if not edges:
+        return spark.read.jdbc(url, table, properties=props)
+    times = [f"{{ts '{day} 00:00:00'}}" for day in sorted(set(edges))]
+    ranges = [f"{time_column} IS NULL", f"{time_column} < {times[0]}"]
+    ranges += [f"{time_column} >= {start} AND {time_column} < {end}"
+               for start, end in zip(times[:-1], times[1:])]
+    ranges.append(f"{time_column} >= {times[-1]}")
+    return (spark.read.jdbc(url, table, predicates=ranges, properties=props)
+            .coalesce(max_connections))

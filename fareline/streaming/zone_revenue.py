@@ -19,7 +19,7 @@ from fareline.functions.columns import month_text
 from fareline.operators.dedup import first_per_key
 from fareline.plans.core import join_two_roles, known_zones, monthly_zone_revenue
 from fareline.plans.staging import TAXI_KEY_COLUMNS, TAXI_ORDER, typed_taxi_trips
-from fareline.schemas import REVENUE_COLUMNS, STAGED_TAXI_COLUMNS, YELLOW
+from fareline.schemas import REVENUE_COLUMNS, YELLOW
 from fareline.sinks.partitioned import create_partitioned_table, overwrite_table_partitions
 
 STORE_PARTITIONS = ["pickup_month"]
@@ -33,7 +33,7 @@ def _keyed(raw: DataFrame) -> DataFrame:
 
 def yellow_revenue(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """Monthly zone revenue of staged yellow trips (the fact's zone rule applies)."""
-    trips = staged.select(*STAGED_TAXI_COLUMNS).withColumn("service_type", F.lit("Yellow"))
+    trips = staged.withColumn("service_type", F.lit("Yellow"))
     facts = join_two_roles(trips, known_zones(zones))
     return monthly_zone_revenue(facts).withColumn(
         "month_key", month_text("revenue_month"))

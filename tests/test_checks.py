@@ -51,6 +51,8 @@ def test_test_mode_caps_staging_at_100_rows(spark, small_dir):
     assert capped.count() == min(100, n)
     assert capped.select("tripid").distinct().count() == capped.count()
     assert capped.exceptAll(full).count() == 0
+    first = [r.tripid for r in full.orderBy("tripid").limit(100).collect()]
+    assert sorted(r.tripid for r in capped.collect()) == first
     assert staging.run_staging_test_run(spark, small_dir, test_run=False).count() == n
 
 

@@ -168,3 +168,18 @@ def test_each_source_file_gets_its_own_named_output(spark, small_dir):
     sources = sorted({r.file_name for r in lines.where(F.col("file_name").startswith("yellow_"))
                       .select("file_name").distinct().collect()})
     assert folders == ["parquet_file=" + s.replace(".csv", ".parquet") for s in sources]
+
+
+def test_database_is_read_in_ranges_that_lose_no_row(spark):
+    import uuid
+
+    from fareline.sinks.tables import jdbc_read, jdbc_replace
+    url = f"jdbc:derby:memory:ranges_{uuid.uuid4().hex[:8]};create=true"
+    # Made-up times: before, on and after the edges, and none.
+    times = ["2001-01-01 00:00:00", "2019-01-01 00:00:00", "2019-01-31 23:59:59",
+             "2019-02-01 00:00:00", "2038-05-05 12:00:00", None, None]
+    rows = spark.createDataFrame(list(enumerate(times)), "id int, at string")
+    jdbc_replace(rows.withColumn("at", F.col("at").cast("timestamp_ntz")), url, "times")
+    back = jdbc_read(spark, url, "times", None, '"at"', ["2019-02-01", "2019-01-01"])
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in back.collect()) == list(range(len(times)))

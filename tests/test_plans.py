@@ -3,8 +3,9 @@
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from fareline.plans import fhv_tables, questions
+from fareline.plans import fhv_tables, questions, staging
 from fareline.plans.build import ModelBuild
+from fareline.schemas import GREEN
 from fareline.sources.tables import read_table
 from tests.support import plan_text
 
@@ -76,3 +77,16 @@ def test_merge_reads_only_the_partitions_its_batch_touches(spark, small_dir):
     touched = batch.select(*incremental.FACT_PARTITIONS).distinct()
     current = spark.table("pruning_probe").join(touched, incremental.FACT_PARTITIONS, "left_semi")
     assert "dynamicpruningexpression(pickup_month" in plan_text(current)
+
+
+def test_trip_key_and_label_are_made_after_deduplication(spark, small_dir):
+    typed = staging.typed_taxi_trips(read_table(spark, small_dir, "green_tripdata"), GREEN)
+    assert not {"tripid", "payment_type_description"} & set(typed.columns)
+    plan = staging.run_stg_green_tripdata(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "md5" in plan and "md5" not in plan[plan.index("Exchange"):]
+
+
+def test_bases_of_a_month_store_only_that_month(spark, small_dir):
+    fhv_tables.run_fhv_bases_in_range(spark, small_dir)
+    files = spark.table("fhv_tripdata_in_range").inputFiles()
+    assert files and all("pickup_date=2019-03" in f for f in files)

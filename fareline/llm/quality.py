@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,18 +133,28 @@ def estimate_posteriors(patterns: np.ndarray, counts: np.ndarray, steps: int = 5
     return fit
 
 
-def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Hashed features per text: words share a length of one, each vote against counts one."""
+def _features(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Vote pattern of each text, and its features: hashed words, then votes against it."""
     values, found = measure(texts)
     votes = cast_votes(values, words(texts).counts)
-    features = []
-    for vote, hashes in zip(votes, found):
-        against = BUCKETS + np.flatnonzero(vote == UNFIT)
-        places = np.concatenate([(hashes >> np.uint64(48)).astype(np.int64), against])
-        weight = np.ones(len(places))
-        weight[:len(hashes)] = 1 / np.sqrt(max(1, len(hashes)))
-        features.append((places, weight))
-    return features
+    return _pattern(votes), [
+        np.concatenate([(hashes >> np.uint64(48)).astype(np.int32),
+                        (BUCKETS + np.flatnonzero(vote == UNFIT)).astype(np.int32)])
+        for vote, hashes in zip(votes, found)]
+
+
+def _weigh(places: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """Weights of features: the words of a text share a length of one, each vote counts one."""
+    word = places < BUCKETS
+    lengths = np.sqrt(np.maximum(np.bincount(owner, word, texts), 1))
+    return np.where(word, 1 / lengths[owner], 1.0)
+
+
+def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        patterns, places = _features(batch.column("text"))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(patterns), pa.array(places, pa.list_(pa.int32()))], ["pattern", "places"])
 
 
 @dataclass
@@ -153,24 +164,29 @@ class Scorer:
     weights: np.ndarray
     bias: float
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        sums = [self.weights[places] @ weight for places, weight in _features(texts)]
-        return 1 / (1 + np.exp(-np.clip(np.array(sums) + self.bias, -30, 30)))
+    def probabilities(self, features: list[np.ndarray]) -> np.ndarray:
+        places = np.concatenate(features)
+        owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
+        values = self.weights[places] * _weigh(places, owner, len(features))
+        sums = np.bincount(owner, values, len(features))
+        return 1 / (1 + np.exp(-np.clip(sums + self.bias, -30, 30)))
+
 
+def train_scorer(places: np.ndarray, counts: np.ndarray, fit: np.ndarray, steps: int = 150,
+                 decay: float = 1e-4) -> Scorer:
+    """Logistic regression on posterior labels, by adaptive gradient steps over all samples.
 
-def train_scorer(texts: pa.Array, fit: np.ndarray, steps: int = 150, decay: float = 1e-4) -> Scorer:
-    """Logistic regression on posterior labels, by adaptive gradient steps over all samples."""
+    ``places`` holds the features of all texts one after another, ``counts`` how many each has.
+    """
     weights, bias = np.zeros(BUCKETS + len(HEURISTICS)), 0.0
-    if not len(texts):
+    if not len(counts):
         return Scorer(weights, 1.0)
-    features = _features(texts)
-    places = np.concatenate([p for p, _ in features])
-    values = np.concatenate([w for _, w in features])
-    owner = np.repeat(np.arange(len(features)), [len(p) for p, _ in features])
+    owner = np.repeat(np.arange(len(counts)), counts)
+    values = _weigh(places, owner, len(counts))
     squares, bias_square = np.full(len(weights), 1e-8), 1e-8
     for _ in range(steps):
-        scores = np.bincount(owner, weights[places] * values, len(features)) + bias
-        error = (fit - 1 / (1 + np.exp(-np.clip(scores, -30, 30)))) / len(features)
+        scores = np.bincount(owner, weights[places] * values, len(counts)) + bias
+        error = (fit - 1 / (1 + np.exp(-np.clip(scores, -30, 30)))) / len(counts)
         slope = np.bincount(places, values * error[owner], len(weights)) - decay * weights
         squares += slope ** 2
         bias_square += error.sum() ** 2
@@ -185,12 +201,11 @@ class _Judge:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            texts = batch.column("text")
-            score = self.scorer.probabilities(texts)
-            votes = cast_votes(measure(texts)[0], words(texts).counts)
+            patterns, features = _features(batch.column("text"))
+            score = self.scorer.probabilities(features)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(name) for name in self.columns), pa.array(score),
-                 pa.array(self.posteriors[_pattern(votes)]), pa.array(score >= 0.5)],
+                 pa.array(self.posteriors[patterns]), pa.array(score >= 0.5)],
                 [*self.columns, "score", "posterior", "accepted"])
 
 
@@ -203,7 +218,8 @@ def judge_quality(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",)) -> Da
     get few votes, and without a vote against them they are accepted.
 
     Vote patterns are counted over all documents (at most 6,561 patterns).  The
-    scorer is trained on about ``SAMPLE`` documents, chosen by hashed text.
+    scorer is trained on about ``SAMPLE`` documents, chosen by hashed text; tasks turn them
+    into hashed features, so the driver holds no texts.
     """
     work_root(docs.sparkSession)
     counts = (docs.select("text").mapInArrow(_describe, "pattern long")
@@ -215,10 +231,13 @@ def judge_quality(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",)) -> Da
         posteriors[patterns] = estimate_posteriors(patterns, numbers)
         share = min(1.0, SAMPLE / numbers.sum())
         chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))
-        sample = (docs.select("text").where(chosen).limit(2 * SAMPLE).toArrow()
-                  .column("text").combine_chunks())
-        votes = cast_votes(measure(sample)[0], words(sample).counts)
-        scorer = train_scorer(sample, posteriors[_pattern(votes)])
+        sample = (docs.select("text").where(chosen)
+                  .mapInArrow(_sample_features, "pattern long, places array<int>")
+                  .limit(2 * SAMPLE).toArrow())
+        places = sample.column("places")
+        scorer = train_scorer(pc.list_flatten(places).to_numpy(),
+                              pc.list_value_length(places).to_numpy(),
+                              posteriors[sample.column("pattern").to_numpy()])
     fields = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in columns)
     return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(
         _Judge(scorer, posteriors, list(columns)),

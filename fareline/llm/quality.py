@@ -105,7 +105,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         texts = batch.column("text")
         votes = cast_votes(measure(texts)[0], words(texts).counts)
-        yield pa.RecordBatch.from_arrays([pa.array(_pattern(votes))], ["pattern"])
+        yield pa.RecordBatch.from_arrays([pa.array(_pattern(votes)), texts.is_valid()],
+                                         ["pattern", "filled"])
 
 
 def estimate_posteriors(patterns: np.ndarray, counts: np.ndarray, steps: int = 50) -> np.ndarray:
@@ -154,7 +155,8 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in slices(batches, "text"):
         patterns, places = _features(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(patterns), pa.array(places, pa.list_(pa.int32()))], ["pattern", "places"])
+            [batch.column("draw"), pa.array(patterns), pa.array(places, pa.list_(pa.int32()))],
+            ["draw", "pattern", "places"])
 
 
 @dataclass
@@ -212,28 +214,31 @@ class _Judge:
 def judge_quality(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Score every document and accept those that are probably fit for training.
 
-    Reads ``text`` and returns the named ``columns`` with ``score`` (the scorer's
+    Reads ``doc_id`` and ``text`` and returns the named ``columns`` with ``score`` (the scorer's
     probability that the document is fit), ``posterior`` (that of its vote pattern
     alone) and ``accepted``, one row per input row.  Null, empty and very short texts
     get few votes, and without a vote against them they are accepted.
 
     Vote patterns are counted over all documents (at most 6,561 patterns).  The
-    scorer is trained on about ``SAMPLE`` documents, chosen by hashed text; tasks turn them
-    into hashed features, so the driver holds no texts.
+    scorer is trained on about ``SAMPLE`` documents that have a text, chosen by hashed id and
+    text; a repeated row counts once.  Tasks turn them into hashed features, so the driver
+    holds no texts.
     """
     work_root(docs.sparkSession)
-    counts = (docs.select("text").mapInArrow(_describe, "pattern long")
-              .groupBy("pattern").agg(F.count("*").alias("n")).toArrow())
+    counts = (docs.select("text").mapInArrow(_describe, "pattern long, filled boolean")
+              .groupBy("pattern").agg(F.count("*").alias("n"), F.count_if("filled").alias("filled"))
+              .toArrow())
     patterns, numbers = (counts.column(name).to_numpy() for name in ("pattern", "n"))
     posteriors = np.ones(3 ** len(HEURISTICS))
     scorer = Scorer(np.zeros(BUCKETS + len(HEURISTICS)), 1.0)
     if len(patterns):
         posteriors[patterns] = estimate_posteriors(patterns, numbers)
-        share = min(1.0, SAMPLE / numbers.sum())
-        chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))
-        sample = (docs.select("text").where(chosen)
-                  .mapInArrow(_sample_features, "pattern long, places array<int>")
-                  .limit(2 * SAMPLE).toArrow())
+        share = min(1.0, SAMPLE / max(pc.sum(counts.column("filled")).as_py(), 1))
+        chosen = F.pmod("draw", F.lit(1 << 52)) < int(share * (1 << 52))
+        sample = (docs.where(F.col("text").isNotNull())
+                  .select("text", F.xxhash64("doc_id", "text").alias("draw")).where(chosen)
+                  .mapInArrow(_sample_features, "draw long, pattern long, places array<int>")
+                  .dropDuplicates(["draw"]).toArrow().sort_by("draw"))
         places = sample.column("places")
         scorer = train_scorer(pc.list_flatten(places).to_numpy(),
                               pc.list_value_length(places).to_numpy(),

@@ -124,6 +124,16 @@ def test_quality_keeps_clean_text_and_drops_junk(spark):
     assert judge_quality(docs(spark, [])).count() == 0
 
 
+def test_quality_learns_from_texts_where_most_are_null(spark):
+    # Made-up texts: half are plain, half are cells of a table.
+    rng = np.random.default_rng(7)
+    words = [f"{a}{b}" for a in "ba ke li mo nu".split() for b in "der ling fast rode mint".split()]
+    texts = [joint.join(rng.choice(words, 40)) for joint in (" ", " | ") for _ in range(200)]
+    rows = judge_quality(docs(spark, [None] * 20000 + texts)).where("doc_id >= 20000").collect()
+    scores = [r.score for r in sorted(rows, key=lambda r: r.doc_id)]
+    assert min(scores[:200]) > 0.5 > max(scores[200:])
+
+
 def test_mixing_moves_shares_towards_their_targets(spark):
     large = docs(spark, [ENGLISH + str(i) for i in range(900)])
     small = docs(spark, [GERMAN + str(i) for i in range(100)], "de", None)

@@ -27,6 +27,8 @@ CONTENT, UNKNOWN, BOILERPLATE = 2, 1, 0
 
 # Elements whose text is never shown, or is not part of a page's text.
 HIDDEN = "script style noscript template title textarea svg iframe object select button".split()
+# Of these, what hides the rest of the page when it is never closed; comments do so too.
+RUNS_ON = {"script", "style", "title", "textarea", "!--"}
 BOILERPLATE_TAGS = set("nav footer aside form menu dialog head".split())
 CONTENT_TAGS = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -42,8 +44,11 @@ HINTS = set(
     "newsletter notice popup promo related replies search share sharing sidebar social sponsor "
     "sponsored subscribe".split())
 
-_HIDDEN = re.compile(rf"<({'|'.join(HIDDEN)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)",
-                     re.DOTALL | re.IGNORECASE)
+_HIDDEN = re.compile(rf"<(?:(!--)|({'|'.join(HIDDEN)})(?![\w:-])([^>]*)>)", re.IGNORECASE)
+_HIDDEN_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in HIDDEN} | {
+    "!--": re.compile("-->")}
+# A slash at the end of a tag closes it, unless it belongs to a value without quotes.
+_CLOSED = re.compile(r"(?:^|[\s\"']|(?:^|[\s\"'])[^\s=\"']+)/$")
 _TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>")
 _MARKS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 _HIDDEN_MARK = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*\"?true", re.IGNORECASE)
@@ -73,9 +78,33 @@ def _kind(tag: str, marks: str, around: int) -> int:
     return CONTENT if tag in CONTENT_TAGS else around
 
 
+def _without_hidden(page: str) -> str:
+    """The page without comments and hidden elements.
+
+    A self-closing element is empty.  Of elements that are never closed, only those
+    in ``RUNS_ON`` reach to the end of the page; of others just the tag goes.
+    """
+    shown: list[str] = []
+    unclosed: set[str] = set()
+    place = 0
+    while start := _HIDDEN.search(page, place):
+        shown.append(page[place:start.start()])
+        place = start.end()
+        tag = (start[1] or start[2]).lower()
+        if tag in unclosed or _CLOSED.search(start[3] or ""):
+            continue
+        if end := _HIDDEN_END[tag].search(page, place):
+            place = end.end()
+        elif tag in RUNS_ON:
+            return "".join(shown)
+        else:
+            unclosed.add(tag)
+    return "".join(shown) + page[place:]
+
+
 def page_blocks(page: str) -> tuple[list[int], list[str]]:
     """Blocks of text in page order, and what the markup says they are."""
-    page = _HIDDEN.sub("", page)
+    page = _without_hidden(page)
     kinds: list[int] = []
     blocks: list[str] = []
     parts: list[str] = []

@@ -184,6 +184,14 @@ def test_page_blocks_follow_the_markup():
     assert [b for k, b in zip(kinds, blocks) if k == 2] == ["A&B", "One two three", "End"]
 
 
+@pytest.mark.parametrize("hidden, shown", [
+    ('<svg class="i"/>', True), ("<svg/>", True), ("<svg hidden />", True), ("<button>", True), ("<select name=a>", True),
+    ("<svg-box>", True), ("<svg class=a/>x</svg>", True), ("<script>", False), ("<!-- ", False), ("<textarea>", False)])
+def test_hidden_elements_end_where_they_are_closed(hidden, shown):
+    blocks = page_blocks(f"<article><h1>Title</h1>{hidden}<p>Body one</p><p>Body two</p></article>")[1]
+    assert blocks == ["Title", "Body one", "Body two"][:3 if shown else 1]
+
+
 def test_main_text_without_article_drops_what_the_host_repeats(spark):
     # Invented pages: the same long notice stands on each, the rest differs.
     notice = "We value your visit and ask all our readers to tell their friends about this site today"

@@ -10,6 +10,7 @@ unique stays.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.text_arrays import mix, words
+from fareline.llm.text_arrays import words
 from fareline.operators.joins import broadcast_bounded
 from fareline.session import table_path
 
@@ -60,7 +61,7 @@ PAGES = 3
 # A host is searched in sections of about this many pages.
 SECTION = 2000
 
-BLOCKS = "page_id long, url string, host string, kinds array<int>, blocks array<string>"
+BLOCKS = "page_id long, url string, host string, witness long, kinds array<int>, blocks array<string>"
 
 
 def _kind(tag: str, marks: str, around: int) -> int:
@@ -149,14 +150,24 @@ def page_blocks(page: str) -> tuple[list[int], list[str]]:
     return kinds, blocks
 
 
+def _witness(kinds: list[int], blocks: list[str]) -> int:
+    """A number for all text of a page that its markup doesn't rule out.
+
+    Copies of one page have the same and count as one page of the host.
+    """
+    text = "\n".join(block for kind, block in zip(kinds, blocks) if kind != BOILERPLATE)
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
 def _cut_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cut = [page_blocks(page.as_py() or "") for page in batch.column("html")]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), batch.column("host"),
+             pa.array([_witness(*page) for page in cut], pa.int64()),
              pa.array([kinds for kinds, _ in cut], pa.list_(pa.int32())),
              pa.array([blocks for _, blocks in cut], pa.list_(pa.string()))],
-            ["page_id", "url", "host", "kinds", "blocks"])
+            ["page_id", "url", "host", "witness", "kinds", "blocks"])
 
 
 def repeated_tokens(stream: np.ndarray, page: np.ndarray, length_bits: int = PASSAGE_BITS,
@@ -195,13 +206,9 @@ def _keep_unique(pages: pa.Table) -> pa.Table:
     counts = np.array([len(page) for page in blocks])
     found = words(pa.array([block for page in blocks for block in page], pa.string()))
     block_page = np.repeat(np.arange(len(blocks)), counts)
-    # Copies of one page are one witness: pages are told apart by their longest block.
     sizes = found.counts
-    keys = np.bincount(found.owner, (mix(found.hashes, 3) >> np.uint64(20)).astype(float),
-                       len(sizes)) if len(sizes) else np.zeros(0)
     firsts = np.cumsum(counts) - counts
-    longest = [keys[a + sizes[a:a + n].argmax()] if n else -1.0 for a, n in zip(firsts, counts)]
-    witness = np.unique(np.array(longest), return_inverse=True)[1]
+    witness = pages.column("witness").to_numpy()
     covered = repeated_tokens(found.hashes, witness[block_page][found.owner])
     share = np.bincount(found.owner, covered, len(sizes)) / np.maximum(sizes, 1)
     kind = np.concatenate(kinds) if len(kinds) else np.zeros(0)

@@ -203,3 +203,14 @@ def test_main_text_without_article_drops_what_the_host_repeats(spark):
     assert [rows[i].text for i in range(5)] == own
     assert (rows[9].text, rows[10].text, rows[11].text, rows[11].n_chars) == ("", "", "plain < text", 12)
     assert extract_main_text(table.limit(0)).count() == 0
+
+
+def test_main_text_drops_a_notice_longer_than_the_articles(spark):
+    # Invented pages: short texts under one long notice, and copies of a page, which count once.
+    notice = " ".join(f"term{i}" for i in range(60))
+    own = [" ".join(f"p{i}word{j}" for j in range(12)) for i in range(4)]
+    pages = [(i, "http://a.example/x", f"<div>{notice}</div><div>{text}</div>") for i, text in enumerate(own)]
+    pages += [(10 + i, "http://b.example/x", f"<div>{own[0]}</div><footer>Seen {i} times</footer>") for i in range(4)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = {r.page_id: r.text for r in extract_main_text(table).collect()}
+    assert rows == dict(enumerate(own)) | {10 + i: own[0] for i in range(4)}

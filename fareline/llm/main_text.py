@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.text_arrays import words
+from fareline.llm.text_arrays import Words, mix, words
 from fareline.operators.joins import broadcast_bounded
 from fareline.session import table_path
 
@@ -170,48 +171,118 @@ def _cut_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["page_id", "url", "host", "witness", "kinds", "blocks"])
 
 
-def repeated_tokens(stream: np.ndarray, page: np.ndarray, length_bits: int = PASSAGE_BITS,
-                    pages: int = PAGES) -> np.ndarray:
-    """Which tokens lie in a passage of ``2 ** length_bits`` tokens that enough pages share.
+def shared_passages(stream: np.ndarray, page: np.ndarray, length_bits: int = PASSAGE_BITS
+                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All passages of ``2 ** length_bits`` tokens, equal ones side by side.
 
     ``stream`` is the concatenation of all pages' tokens and ``page`` the page of
     each.  Suffixes are ranked by their first token, then by twice as many tokens in
-    each round; in that order equal beginnings are neighbours.
+    each round; in that order equal beginnings are neighbours.  Returns, per passage
+    in this order, where it begins, its hash, how many pages share it, and which of
+    them its page is: 1, 2 and so on at the first place in each page, else 0.
     """
     size = 1 << length_bits
     if len(stream) < size:
-        return np.zeros(len(stream), bool)
-    ranks = np.unique(stream, return_inverse=True)[1].astype(np.int64)
+        none = np.zeros(0, np.int64)
+        return none, none.astype(np.uint64), none, none
+    ranks, hashes = np.unique(stream, return_inverse=True)[1].astype(np.int64), stream
     for step in (1 << i for i in range(length_bits)):
         behind = np.append(ranks[step:], np.full(step, -1)) + 1
         ranks = np.unique(ranks * (len(stream) + 1) + behind, return_inverse=True)[1]
+        hashes = mix(mix(hashes, 1) ^ np.append(hashes[step:], np.zeros(step, np.uint64)), 2)
     whole = np.zeros(len(stream), bool)
     whole[:len(stream) - size + 1] = page[size - 1:] == page[:len(stream) - size + 1]
     suffixes = np.flatnonzero(whole)
     suffixes = suffixes[np.lexsort((page[suffixes], ranks[suffixes]))]
     rank, owner = ranks[suffixes], page[suffixes]
-    new = np.concatenate(([True], (rank[1:] != rank[:-1]) | (owner[1:] != owner[:-1])))
-    shared = np.bincount(rank, new, len(stream) + 1)[:len(stream) + 1]
-    begins = suffixes[shared[rank] >= pages]
+    first = np.append(True, rank[1:] != rank[:-1])[:len(rank)]
+    new = first | np.append(True, owner[1:] != owner[:-1])[:len(rank)]
+    shared = np.bincount(rank, new, len(stream) + 1).astype(np.int64)[rank]
+    seen = np.cumsum(new)
+    before = np.maximum.accumulate(np.where(first, seen - 1, 0))
+    return suffixes, hashes[suffixes], shared, np.where(new, seen - before, 0)
+
+
+def repeated_tokens(stream: np.ndarray, page: np.ndarray, known: np.ndarray,
+                    length_bits: int = PASSAGE_BITS, pages: int = PAGES) -> np.ndarray:
+    """Which tokens lie in a passage that enough pages share or whose hash is ``known``."""
+    begins, hashes, shared, _ = shared_passages(stream, page, length_bits)
+    begins = begins[(shared >= pages) | np.isin(hashes, known)]
     cover = np.zeros(len(stream) + 1, np.int64)
     np.add.at(cover, begins, 1)
-    np.add.at(cover, begins + size, -1)
+    np.add.at(cover, begins + (1 << length_bits), -1)
     return np.cumsum(cover)[:-1] > 0
 
 
-def _keep_unique(pages: pa.Table) -> pa.Table:
-    """Join what is left of each page once the host's boilerplate is gone."""
-    kinds = [np.array(kind, np.int64) for kind in pages.column("kinds").to_pylist()]
-    blocks = pages.column("blocks").to_pylist()
-    counts = np.array([len(page) for page in blocks])
-    found = words(pa.array([block for page in blocks for block in page], pa.string()))
-    block_page = np.repeat(np.arange(len(blocks)), counts)
-    sizes = found.counts
+def _page_words(pages: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Words of all blocks of a table of pages, the number of blocks per page, each word's witness."""
+    blocks = pages.column("blocks").combine_chunks()
+    counts = pc.list_value_length(blocks).to_numpy(zero_copy_only=False)
+    found = words(pc.list_flatten(blocks))
+    return found, counts, np.repeat(pages.column("witness").to_numpy(), counts)[found.owner]
+
+
+def _list_passages(pages: pa.Table) -> pa.Table:
+    """Passages of one section of a large host, dealt by their hash to as many shards.
+
+    Each passage comes with the witnesses it has here; ``PAGES`` of them are enough.
+    """
+    sections = pages.column("sections")[0].as_py()
+    columns = {"host": [], "shard": [], "section": [], "passages": [], "witnesses": []}
+    if sections > 1:
+        found, _, witness = _page_words(pages)
+        begins, hashes, _, place = shared_passages(found.hashes, witness)
+        heard = (place > 0) & (place <= PAGES)
+        hashes, witness = hashes[heard], witness[begins[heard]]
+        shard = (hashes % np.uint64(sections)).astype(np.int64)
+        # Ordered by witness, the long runs of equal numbers take little room.
+        order = np.lexsort((witness, shard))
+        shard, hashes, witness = shard[order], hashes[order].view(np.int64), witness[order]
+        cuts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])[:len(shard)])
+        bounds = pa.array(np.append(cuts, len(shard)), pa.int32())
+        columns = {"host": [pages.column("host")[0].as_py()] * len(cuts), "shard": shard[cuts],
+                   "section": np.full(len(cuts), pages.column("section")[0].as_py()),
+                   "passages": pa.ListArray.from_arrays(bounds, hashes),
+                   "witnesses": pa.ListArray.from_arrays(bounds, witness)}
+    return pa.table(columns, pa.schema([
+        ("host", pa.string()), ("shard", pa.int64()), ("section", pa.int64()),
+        ("passages", pa.list_(pa.int64())), ("witnesses", pa.list_(pa.int64()))]))
+
+
+def _find_repeated(shard: pa.Table) -> pa.Table:
+    """The passages that enough pages of the host share, for each section that has them."""
+    lists = shard.column("passages").combine_chunks()
+    section = np.repeat(shard.column("section").to_numpy(), pc.list_value_length(lists).to_numpy())
+    passages = pc.list_flatten(lists).to_numpy()
+    witness = pc.list_flatten(shard.column("witnesses").combine_chunks()).to_numpy()
+    order = np.lexsort((witness, passages))
+    passages, witness, section = passages[order], witness[order], section[order]
+    first = np.append(True, passages[1:] != passages[:-1])[:len(passages)]
+    new = first | np.append(True, witness[1:] != witness[:-1])[:len(passages)]
+    group = np.cumsum(first) - 1
+    repeated = np.bincount(group, new)[group] >= PAGES
+    order = np.lexsort((passages[repeated], section[repeated]))
+    passages, section = passages[repeated][order], section[repeated][order]
+    met, cuts = np.unique(section, return_index=True)
+    return pa.table({
+        "host": pa.array([shard.column("host")[0].as_py()] * len(met), pa.string()),
+        "section": pa.array(met, pa.int64()),
+        "repeated": pa.ListArray.from_arrays(
+            pa.array(np.append(cuts, len(section)), pa.int32()), pa.array(passages, pa.int64()))})
+
+
+def _keep_unique(pages: pa.Table, elsewhere: pa.Table) -> pa.Table:
+    """Join what is left of each page once the host's boilerplate is gone.
+
+    ``elsewhere`` lists passages that repeat over several sections of the host.
+    """
+    found, counts, witness = _page_words(pages)
+    blocks, sizes = pages.column("blocks").to_pylist(), found.counts
     firsts = np.cumsum(counts) - counts
-    witness = pages.column("witness").to_numpy()
-    covered = repeated_tokens(found.hashes, witness[block_page][found.owner])
+    known = pc.list_flatten(elsewhere.column("repeated").combine_chunks()).to_numpy()
+    covered = repeated_tokens(found.hashes, witness, known.view(np.uint64))
     share = np.bincount(found.owner, covered, len(sizes)) / np.maximum(sizes, 1)
-    kind = np.concatenate(kinds) if len(kinds) else np.zeros(0)
+    kind = pc.list_flatten(pages.column("kinds").combine_chunks()).to_numpy()
     keep = (kind == CONTENT) | ((kind == UNKNOWN) & (share < 0.5))
     texts = ["\n".join(block for block, stays in zip(page, keep[a:a + n]) if stays)
              for page, a, n in zip(blocks, firsts, counts)]
@@ -227,7 +298,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``page_id``, ``url``, ``text`` and ``n_chars`` per input row.  A null or empty page,
     or one without text, gives an empty text.  Pages without a readable host form one
     group.  Hosts with more than ``SECTION`` pages are searched in sections, dealt by a
-    hash of the page, so that no host has to fit into one task.
+    hash of the page, so that no host has to fit into one task.  Their passages are
+    then counted over all sections, so the result doesn't depend on the host's size.
     """
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))),
                             r"^[a-z]+://(?:[^/@]*@)?([^/:?#]+)", 1)
@@ -235,14 +307,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                          host.alias("host"))
     large = (pages.groupBy("host").agg(F.ceil(F.count("*") / SECTION).alias("sections"))
              .where("sections > 1"))
-    sections = F.coalesce("sections", F.lit(1))
+    dealt = (pages.mapInArrow(_cut_pages, BLOCKS).join(broadcast_bounded(large), "host", "left")
+             .withColumn("sections", F.coalesce("sections", F.lit(1)))
+             .withColumn("section", F.pmod(F.xxhash64("page_id", "url"), "sections")))
+
+    def list_passages(section: pa.Table) -> pa.Table:
+        return _list_passages(section)
+
+    def find_repeated(shard: pa.Table) -> pa.Table:
+        return _find_repeated(shard)
 
-    def keep_unique(section: pa.Table) -> pa.Table:
-        return _keep_unique(section)
+    def keep_unique(section: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        return _keep_unique(section, elsewhere)
 
-    return (pages.mapInArrow(_cut_pages, BLOCKS).join(broadcast_bounded(large), "host", "left")
-            .withColumn("section", F.pmod(F.xxhash64("page_id", "url"), sections))
-            .groupBy("host", "section")
+    repeated = (dealt.groupBy("host", "section")
+                .applyInArrow(list_passages, "host string, shard long, section long, "
+                                             "passages array<long>, witnesses array<long>")
+                .groupBy("host", "shard")
+                .applyInArrow(find_repeated, "host string, section long, repeated array<long>"))
+    return (dealt.groupBy("host", "section").cogroup(repeated.groupBy("host", "section"))
             .applyInArrow(keep_unique, "page_id long, url string, text string, n_chars long"))
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from fareline.llm.language_mixture import identify_languages, learn_languages
 from fareline.llm.language_model import score_documents
+from fareline.llm import main_text
 from fareline.llm.main_text import extract_main_text, page_blocks
 from fareline.llm.packing import RANKS_FILE, Tokenizer, pack_documents, plan_slots
 from fareline.llm.quality import judge_quality
@@ -214,3 +215,16 @@ def test_main_text_drops_a_notice_longer_than_the_articles(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     rows = {r.page_id: r.text for r in extract_main_text(table).collect()}
     assert rows == dict(enumerate(own)) | {10 + i: own[0] for i in range(4)}
+
+
+def test_main_text_of_a_large_host_is_that_of_a_small_one(spark, monkeypatch):
+    # Invented pages: one notice stands on four of 120 pages, another on two.
+    notices = [" ".join(f"{name}{i}" for i in range(20)) for name in ("term", "rule")]
+    own = [" ".join(f"p{i}word{j}" for j in range(12)) for i in range(120)]
+    above = {i: notices[i % 3 > 1] for i in (3, 30, 60, 90, 5, 50)}
+    pages = [(i, f"http://a.example/{i}", f"<div>{above.get(i, '')}</div><div>{text}</div>") for i, text in enumerate(own)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    whole = {r.page_id: r.text for r in extract_main_text(table).collect()}
+    assert whole == dict(enumerate(own)) | {i: f"{notices[1]}\n{own[i]}" for i in (5, 50)}
+    monkeypatch.setattr(main_text, "SECTION", 4)
+    assert {r.page_id: r.text for r in extract_main_text(table).collect()} == whole

@@ -1,11 +1,13 @@
 """Main text of web pages, with boilerplate told by what a host repeats.
 
-A page is cut into blocks of text.  Markup tells what some blocks are: inside an
-article or main element they are content; in menus, footers, forms and the like
-they are not.  For all others the host decides: the token streams of its pages
-form one string, whose suffix array brings repeated passages together.  Blocks
+A page is cut into blocks of text.  Markup tells what some blocks should be: inside
+an article or main element they should be content; in menus, footers, forms and the
+like they are not.  The host decides on all but the latter: the token streams of its
+pages form one string, whose suffix array brings repeated passages together.  Blocks
 covered by passages that several different pages share are boilerplate; what is
-unique stays.
+unique stays.  The markup counts as a first opinion: content elements lose only blocks
+that are repeated nearly whole, and none where most of a page is repeated, as that is an
+edited copy; beside such elements short unique blocks stay only next to a long one.
 """
 
 from __future__ import annotations
@@ -59,6 +61,8 @@ _HIDDEN_MARK = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*\"?true
 PASSAGE_BITS = 3
 PASSAGE = 1 << PASSAGE_BITS
 PAGES = 3
+# Beside content elements, a unique block of this many words is text of its own.
+LONG = 20
 # A host is searched in sections of about this many pages.
 SECTION = 2000
 
@@ -146,8 +150,6 @@ def page_blocks(page: str) -> tuple[list[int], list[str]]:
                 kind = inner
     parts.append(page[place:])
     close_block()
-    if CONTENT in kinds:
-        kinds = [known if known == CONTENT else BOILERPLATE for known in kinds]
     return kinds, blocks
 
 
@@ -271,6 +273,22 @@ def _find_repeated(shard: pa.Table) -> pa.Table:
             pa.array(np.append(cuts, len(section)), pa.int32()), pa.array(passages, pa.int64()))})
 
 
+def _judge_blocks(kind: np.ndarray, share: np.ndarray, sizes: np.ndarray, page: np.ndarray
+                  ) -> np.ndarray:
+    """Which blocks are main text, by markup, repeated share, number of words and page."""
+    if not len(kind):
+        return np.zeros(0, bool)
+    content = kind == CONTENT
+    unique = share < np.where(content, 0.9, 0.5)
+    own = np.bincount(page, sizes * (unique & (kind != BOILERPLATE)))
+    copied = np.bincount(page, sizes * (content & ~unique)) >= own
+    beside = (kind == UNKNOWN) & unique
+    run = np.cumsum(np.append(True, (beside[1:] != beside[:-1]) | (page[1:] != page[:-1])))
+    has_long = np.bincount(run, beside & (sizes >= LONG)) > 0
+    marked = np.bincount(page, content) > 0
+    return (content & (unique | copied[page])) | (beside & (has_long[run] | ~marked[page]))
+
+
 def _keep_unique(pages: pa.Table, elsewhere: pa.Table) -> pa.Table:
     """Join what is left of each page once the host's boilerplate is gone.
 
@@ -283,7 +301,7 @@ def _keep_unique(pages: pa.Table, elsewhere: pa.Table) -> pa.Table:
     covered = repeated_tokens(found.hashes, witness, known.view(np.uint64))
     share = np.bincount(found.owner, covered, len(sizes)) / np.maximum(sizes, 1)
     kind = pc.list_flatten(pages.column("kinds").combine_chunks()).to_numpy()
-    keep = (kind == CONTENT) | ((kind == UNKNOWN) & (share < 0.5))
+    keep = _judge_blocks(kind, share, sizes, np.repeat(np.arange(len(counts)), counts))
     texts = ["\n".join(block for block, stays in zip(page, keep[a:a + n]) if stays)
              for page, a, n in zip(blocks, firsts, counts)]
     return pa.table({"page_id": pages.column("page_id"), "url": pages.column("url"),

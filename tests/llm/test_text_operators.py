@@ -228,3 +228,20 @@ def test_main_text_of_a_large_host_is_that_of_a_small_one(spark, monkeypatch):
     assert whole == dict(enumerate(own)) | {i: f"{notices[1]}\n{own[i]}" for i in (5, 50)}
     monkeypatch.setattr(main_text, "SECTION", 4)
     assert {r.page_id: r.text for r in extract_main_text(table).collect()} == whole
+
+
+def test_main_text_weighs_markup_against_what_the_host_repeats(spark):
+    # Invented pages: stories in plain elements beside cards in articles, and a notice inside articles.
+    card, notice = (" ".join(f"{name}{i}" for i in range(12)) for name in ("card", "term"))
+    own = [" ".join(f"p{i}word{j}" for j in range(40)) for i in range(4)]
+    pages = [(i, "http://a.example/x", f"<div><h1>Story {i}</h1><p>{text}</div><article>{card}</article>")
+             for i, text in enumerate(own)]
+    pages += [(10 + i, "http://b.example/x", f"<div>Page {i}</div><article><p>{text}<p>{notice}</article>")
+              for i, text in enumerate(own)]
+    # Edited copies of one article keep their text.
+    pages += [(20 + i, "http://c.example/x", f"<article><p>{own[0]}<p>Edit {i}</article>") for i in range(4)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = {r.page_id: r.text for r in extract_main_text(table).collect()}
+    assert [rows[i] for i in range(4)] == [f"Story {i}\n{own[i]}" for i in range(4)]
+    assert [rows[10 + i] for i in range(4)] == own
+    assert [rows[20 + i] for i in range(4)] == [f"{own[0]}\nEdit {i}" for i in range(4)]

@@ -85,8 +85,12 @@ def _reshape(text: Column, letters: str) -> Column:
         .otherwise(sign))))
 
 
-def _surrogate() -> Column:
-    """The surrogate for ``entity`` of ``kind`` that ``digest`` leads to."""
+def _surrogate(attempt: int) -> Column:
+    """The surrogate for ``entity`` of ``kind`` that ``digest`` leads to.
+
+    Family names get a syllable more with each attempt, as far as the digest reaches, so
+    there are always more of them than entities left.
+    """
     entity = F.col("entity")
     octets = [F.conv(F.substring("digest", 2 * i + 1, 2), 16, 10).cast("int") for i in range(4)]
     address = F.concat_ws(".", *((octet % 223 + 1).cast("string") for octet in octets))
@@ -103,7 +107,7 @@ def _surrogate() -> Column:
     for (gender, script), given in GIVEN_NAMES.items():
         fits = (female if gender == "female" else ~female) & (
             cyrillic if script == "cyrillic" else ~cyrillic)
-        family = F.initcap(F.concat(*(_pick(SYLLABLES[script], at) for at in (5, 9, 13, 17))))
+        family = F.initcap(F.concat(*(_pick(SYLLABLES[script], at) for at in range(5, min(21 + 4 * attempt, 64), 4))))
         full = F.when(F.size(F.split(entity, " ")) > 2,
                       F.concat_ws(" ", title, _pick(given, 1), family)).otherwise(
                           F.concat_ws(" ", title, family))
@@ -128,7 +132,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         drawn = (waiting.select("entity", "kind")
                  .withColumn("digest", F.sha2(F.concat_ws("\u0001", F.lit(key), F.lit(str(attempt)),
                                                           "kind", "entity"), 256))
-                 .withColumn("surrogate", _surrogate()).drop("digest"))
+                 .withColumn("surrogate", _surrogate(attempt)).drop("digest"))
         taken = known.select(F.col("entity").alias("surrogate"))
         if settled is not None:
             taken = taken.union(settled.select("surrogate"))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fareline.llm.language_mixture import identify_languages, learn_languages
 from fareline.llm.language_model import score_documents
@@ -177,6 +178,14 @@ def test_surrogates_are_distinct_where_draws_collide(spark):
     assert len(table) == len(set(surrogates)) == 600 and not set(surrogates) & set(names)
 
 
+def test_surrogates_do_not_run_out_of_family_names(spark):
+    # More invented names under one title than family names of four syllables.
+    names = spark.range(70000).select(F.concat(F.lit("Mr X"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+                                      .alias("entity"))
+    table = assign_surrogates(names, "key")
+    assert table.count() == table.select("surrogate").distinct().count() == 70000
+
+
 def test_page_blocks_follow_the_markup():
     page = ("<head><title>T</title></head><header>Top</header><nav><a>Menu</a></nav><main class='wide'><h1>A&amp;B</h1>"
             "<p>One<br>two  <b>th</b>ree<script>var a='</p>'</script><div class='ad box'>Buy<p>now</div><p>End"

@@ -9,12 +9,16 @@ are DataFrame operations.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.stored import StepStore
 from fareline.session import table_path
 
+LOG = logging.getLogger(__name__)
+
 MARGINS = ("source", "lang", "topic")
 
 # Topics told by what a text speaks of; the first that fits holds.
@@ -48,14 +52,15 @@ def tempered_targets(cells: DataFrame, margin: str, power: float, share: float)
             .select(margin, (F.pow("total", F.lit(power)) * F.col("scale")).alias("target")))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], store: StepStore, sweeps: int = 8,
+def rake(cells: DataFrame, targets: dict[str, DataFrame], store: StepStore, sweeps: int = 200,
          tolerance: float = 0.005) -> DataFrame:
     """Scale ``weight`` of each cell so that every margin meets its target.
 
     ``targets`` holds, per margin column, a table of its values and ``target``
     tokens.  A weight never exceeds the cell's ``tokens``, so targets above what the
     corpus has are met as far as it goes.  Sweeps end when no cell changes by more
-    than ``tolerance`` of its tokens.  Cells are stored after each sweep; one number
+    than ``tolerance`` of its tokens; if ``sweeps`` of them don't get there, a warning
+    is logged.  Cells are stored after each sweep; one number
     per sweep reaches the driver.
     """
     for _ in range(sweeps):
@@ -70,7 +75,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], store: StepStore, swee
         moved = scaled.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.col("tokens"))).first()[0]
         cells = scaled.drop("before")
         if (moved or 0) <= tolerance:
-            break
+            return cells
+    LOG.warning("cells still move by %.4f of their tokens after %d sweeps", moved, sweeps)
     return cells
 
 

@@ -15,8 +15,9 @@ from fareline.llm import main_text
 from fareline.llm.main_text import extract_main_text, page_blocks
 from fareline.llm.packing import RANKS_FILE, Tokenizer, pack_documents, plan_slots
 from fareline.llm.quality import judge_quality
-from fareline.llm.source_mixing import mix_sources, sample_mixture
+from fareline.llm.source_mixing import mix_sources, rake, sample_mixture
 from fareline.llm.spot_signatures import likeness, with_fingerprints
+from fareline.llm.stored import StepStore
 from fareline.llm.surrogates import assign_surrogates, replace_entities
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string"
@@ -149,6 +150,17 @@ def test_mixing_moves_shares_towards_their_targets(spark):
     assert mix_sources(docs(spark, [])).count() == 0
 
 
+def test_raking_goes_on_until_the_targets_are_met(spark):
+    # Sources and languages that hardly mix need many sweeps.
+    store = StepStore(spark, "raking")
+    cells = spark.createDataFrame([("a", "x", 1000.0, 100.0), ("a", "y", 20.0, 2.0), ("b", "x", 20.0, 2.0),
+                                   ("b", "y", 1000.0, 100.0)], "source string, lang string, tokens double, weight double")
+    targets = {"source": spark.createDataFrame([("a", 91.8), ("b", 112.2)], "source string, target double"),
+               "lang": spark.createDataFrame([("x", 112.2), ("y", 91.8)], "lang string, target double")}
+    raked = rake(cells, targets, store).groupBy("source").sum("weight").collect()
+    assert dict(raked) == pytest.approx({"a": 91.8, "b": 112.2}, rel=0.01)
+
+
 # Made-up personal data.
 PERSONAL = ("Mrs Clara Webb (ann.lee7@shop.example.com) from 10.20.30.40 called +1 (212) 555-0142 with card "
             "4111 1111 1111 1111 and key 0123456789abcdef0123456789abcdef01234567.")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.packing import RANKS_FILE, Tokenizer, pack_documents
+from fareline.llm.packing import Tokenizer, pack_documents
 from fareline.llm.quality import judge_quality
 from fareline.llm.shingle_join import link_documents
 from fareline.llm.source_mixing import sample_mixture
@@ -46,7 +46,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the documents out in 2,048-token sequences."""
-    return pack_documents(docs, Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)))
+    return pack_documents(docs, Tokenizer(os.environ["TOKENIZER_DIR"]))
 
 
 STAGES = [

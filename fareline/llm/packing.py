@@ -9,7 +9,9 @@ their slots by joining on their rank within their length.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +30,9 @@ from fareline.session import table_path, work_root
 
 CAPACITY = 2048
 SEPARATOR = 0
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, FULL_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+# The fast encoder fails on far longer runs of white space than this.
+LONG_GAP = 100_000
 # How the byte-level vocabulary splits text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
@@ -38,24 +43,35 @@ PLAN = "length long, first_rank long, end_rank long, per_sequence long, first_se
 
 
 class Tokenizer:
-    """A byte-level BPE vocabulary that travels to executors as its file's bytes."""
+    """A byte-level BPE vocabulary that travels to executors as the bytes of its two files.
 
-    def __init__(self, ranks_path: str):
-        with open(ranks_path, "rb") as file:
+    ``folder`` holds the vocabulary as ranks and as a full tokenizer.  The ranks serve the fast
+    encoder; both give the same ids.
+    """
+
+    def __init__(self, folder: str):
+        with open(os.path.join(folder, RANKS_FILE), "rb") as file:
             self.ranks = file.read()
-        self._encoding = None
+        with open(os.path.join(folder, FULL_FILE), encoding="utf-8") as file:
+            self.full = file.read()
+        self._fast = self._steady = None
 
     def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "_encoding": None}
+        return {"ranks": self.ranks, "full": self.full, "_fast": None, "_steady": None}
 
     def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text; strings that look like special tokens are ordinary text."""
-        if self._encoding is None:
+        """Token ids of a text; a special token written out in it gets its own id."""
+        if len(text) >= LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", text):
+            if self._steady is None:
+                self._steady = tokenizers.Tokenizer.from_str(self.full)
+            return np.array(self._steady.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        if self._fast is None:
             ranks = {base64.b64decode(token): int(rank)
                      for token, rank in map(bytes.split, self.ranks.splitlines())}
-            self._encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks,
-                                               special_tokens={})
-        return np.array(self._encoding.encode_ordinary(text), dtype="<u4")
+            special = {token["content"]: token["id"] for token in json.loads(self.full)["added_tokens"]}
+            self._fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks,
+                                           special_tokens=special)
+        return np.array(self._fast.encode(text, allowed_special="all"), dtype="<u4")
 
 
 def cut_points(length: int, capacity: int) -> range | list[int]:
@@ -176,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACI
 def run_best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into 2,048-token sequences.
 
-    The vocabulary file is read from the folder that ``TOKENIZER_DIR`` names.
+    The vocabulary is read from the folder that ``TOKENIZER_DIR`` names.
     """
-    tokenizer = Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return pack_documents(spark.read.parquet(table_path(data_dir, "documents")), tokenizer)
+    return pack_documents(spark.read.parquet(table_path(data_dir, "documents")),
+                          Tokenizer(os.environ["TOKENIZER_DIR"]))

@@ -2,6 +2,7 @@
 
 import math
 import os
+import zlib
 import re
 from collections import Counter
 
@@ -13,7 +14,7 @@ from fareline.llm.language_mixture import identify_languages, learn_languages
 from fareline.llm.language_model import score_documents
 from fareline.llm import main_text
 from fareline.llm.main_text import extract_main_text, page_blocks
-from fareline.llm.packing import RANKS_FILE, Tokenizer, pack_documents, plan_slots
+from fareline.llm.packing import Tokenizer, pack_documents, plan_slots
 from fareline.llm.quality import judge_quality
 from fareline.llm.source_mixing import mix_sources, rake, sample_mixture
 from fareline.llm.spot_signatures import likeness, with_fingerprints
@@ -59,20 +60,27 @@ def test_packed_ids_match_the_reference_tokenizer(spark):
     from tokenizers import Tokenizer as Reference
 
     folder = os.environ["TOKENIZER_DIR"]
-    texts = [ENGLISH, None, "", "naïve — façade\n\n  x's 12345 日本語 <|endoftext|>", "word " * 5000, ENGLISH, ENGLISH]
-    rows = pack_documents(docs(spark, texts), Tokenizer(os.path.join(folder, RANKS_FILE))).collect()
+    texts = [ENGLISH, None, "", "naïve — façade\n\n  x's 12345 日本語 <|endoftext|> more<|endoftext|>", "word " * 5000,
+             ENGLISH, ENGLISH, " " * 1_000_000 + "x", "a" + "\n" * 1_000_000, "\t b" * 100_000]
+    rows = pack_documents(docs(spark, texts), Tokenizer(folder)).collect()
     reference = Reference.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
-    sizes = Counter()
-    for row in rows:
-        sizes[row.doc_id] += row.length
-    assert sizes == {i: len(reference.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+    pieces = {(row.doc_id, row.piece): row for row in rows}
+    assert len(pieces) == len(rows)
+    total = 0
+    for i, text in enumerate(texts):
+        ids = np.array([*reference.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        mine = sorted((row for row in rows if row.doc_id == i), key=lambda row: row.piece)
+        assert [row.start for row in mine] == [0, *np.cumsum([row.length for row in mine])[:-1]]
+        assert all(row.length == 2048 for row in mine[1:]) and sum(row.length for row in mine) == len(ids)
+        assert [row.ids_crc32 for row in mine] == [
+            zlib.crc32(ids[row.start:row.start + row.length].tobytes()) for row in mine]
+        total += len(ids)
     ends = {}
     for row in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert row.offset == ends.get(row.sequence_id, 0)
         ends[row.sequence_id] = row.offset + row.length
-    assert max(ends.values()) <= 2048 and len(ends) == math.ceil(sum(sizes.values()) / 2048)
-    assert pack_documents(docs(spark, []), Tokenizer(os.path.join(folder, RANKS_FILE))).count() == 0
+    assert max(ends.values()) <= 2048 and len(ends) == math.ceil(total / 2048)
+    assert pack_documents(docs(spark, []), Tokenizer(folder)).count() == 0
 
 
 def test_fingerprints_tell_edits_from_other_texts(spark):

@@ -8,7 +8,9 @@ add rows to a task's partial buffer, not to one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import (
@@ -16,6 +18,7 @@ from fareline.functions.columns import (
 )
 from fareline.operators.joins import broadcast_bounded
 from fareline.operators.topk import top_k_per_group
+from fareline.schemas import MONEY, MONEY_COLUMNS
 from fareline.session import work_root
 
 
@@ -143,6 +146,88 @@ def airport_trip_revenue(facts: DataFrame, fhv_facts: DataFrame, zones: DataFram
             .agg(_trips(), F.sum("total_amount").cast("decimal(38,9)").alias("total_amount")))
 
 
+def peak_concurrent_trips(staged: DataFrame) -> DataFrame:
+    """Per service and day, the most trips under way at once, and when that was first so.
+
+    A trip is under way from its pickup until just before its dropoff.  Trips without a dropoff
+    after the pickup, or of more than 24 hours, are left out.  Pickups and dropoffs are summed
+    per moment and then along each day.  A trip that runs past midnight starts the next day as
+    one carried in, so each day is swept on its own.
+    """
+    pickup, dropoff, day = F.col("pickup_datetime"), F.col("dropoff_datetime"), F.to_date("pickup_datetime")
+    midnight = F.date_add(day, 1)
+
+    def change(on: Column, at: Column, by: int) -> Column:
+        return F.struct(on.alias("trip_day"), at.cast("timestamp_ntz").alias("at"), F.lit(by).alias("by"))
+
+    same_day = F.array(change(day, pickup, 1), change(day, dropoff, -1))
+    overnight = F.array(change(day, pickup, 1), change(midnight, midnight, 1), change(midnight, dropoff, -1))
+    until_midnight = F.array(change(day, pickup, 1))
+    ends = (F.when(dropoff < midnight.cast("timestamp_ntz"), same_day)
+            .when(dropoff > midnight.cast("timestamp_ntz"), overnight).otherwise(until_midnight))
+    changes = (staged.where((dropoff > pickup) & (dropoff <= pickup + F.expr("INTERVAL 24 HOURS")))
+               .select("service_type", F.inline(ends))
+               .groupBy("service_type", "trip_day", "at").agg(F.sum("by").alias("by")))
+    so_far = F.sum("by").over(Window.partitionBy("service_type", "trip_day").orderBy("at"))
+    # The smallest pair is the largest number at its earliest moment.
+    peak = F.min(F.struct((-F.col("under_way")).alias("less"), "at"))
+    return (changes.withColumn("under_way", so_far).groupBy("service_type", "trip_day")
+            .agg(peak.alias("peak"))
+            .select("service_type", "trip_day", (-F.col("peak.less")).cast("bigint").alias("peak_trips"),
+                    F.col("peak.at").alias("peak_at")))
+
+
+def zone_revenue_year_over_year(revenue: DataFrame) -> DataFrame:
+    """Each zone's monthly trips and revenue beside those of the same month a year earlier.
+
+    A month appears for a service that has trips in it, and then for every zone that has trips in
+    that month or had some a year earlier; the side without trips is 0.  Ratios are null where
+    the earlier value is 0 or either is missing.
+    """
+    work_root(revenue.sparkSession)
+    key = ["revenue_zone", "revenue_month", "service_type"]
+    now = revenue.select(*key, F.col("total_monthly_trips").alias("trips"),
+                         F.col("revenue_monthly_total_amount").alias("total_amount")).checkpoint()
+    months = now.select("revenue_month", "service_type").distinct()
+    later = F.add_months(F.to_date("revenue_month"), 12).cast("timestamp_ntz")
+    earlier = (now.withColumn("revenue_month", later).join(months, ["revenue_month", "service_type"], "left_semi")
+               .withColumnsRenamed({"trips": "trips_year_ago", "total_amount": "total_amount_year_ago"}))
+    both = now.join(earlier, key, "full_outer")
+    here, before = F.col("trips").isNotNull(), F.col("trips_year_ago").isNotNull()
+    zero = F.lit(0).cast(now.schema["total_amount"].dataType)
+    filled = both.select(
+        *key, F.coalesce("trips", F.lit(0)).alias("trips"),
+        F.coalesce("trips_year_ago", F.lit(0)).alias("trips_year_ago"),
+        F.when(here, F.col("total_amount")).otherwise(zero).alias("total_amount"),
+        F.when(before, F.col("total_amount_year_ago")).otherwise(zero).alias("total_amount_year_ago"))
+
+    def ratio(value: str) -> Column:
+        old = F.col(f"{value}_year_ago").cast("double")
+        return F.when(old != 0, F.col(value).cast("double") / old)
+
+    return filled.select(*key, "trips", "trips_year_ago", ratio("trips").alias("trips_ratio"), "total_amount",
+                         "total_amount_year_ago", ratio("total_amount").alias("revenue_ratio"))
+
+
+# Charges that should add up to a trip's total.
+ITEMISED_CHARGES = [column for column in MONEY_COLUMNS if column != "total_amount"]
+
+
+def fare_total_gaps(facts: DataFrame) -> DataFrame:
+    """Per service and month, how many trips have a total that is how far from its charges.
+
+    A missing charge counts as 0; trips without a total are left out.
+    """
+    # With 28 digits, the sum of all charges still has room for nine decimals.
+    def exact(column: str) -> Column:
+        return F.coalesce(F.col(column), F.lit(0)).cast("decimal(28,9)")
+
+    gap = exact("total_amount") - reduce(lambda total, more: total + more, map(exact, ITEMISED_CHARGES))
+    return (facts.where("total_amount is not null")
+            .groupBy("service_type", trunc_month("pickup_datetime").alias("revenue_month"),
+                     gap.cast(MONEY).alias("gap")).agg(_trips()))
+
+
 def top_zones_per_month(facts: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` busiest pickup zones of each month and service (ties to the smaller id).
 
@@ -362,6 +447,19 @@ def run_airport_trip_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return airport_trip_revenue(build.fact_trips(), build.fact_fhv_trips(), build.dim_zones())
 
 
+def run_peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peak_concurrent_trips(staged_trips_job(spark, data_dir, "peak_concurrent_trips"))
+
+
+def run_zone_revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_revenue_year_over_year(
+        _build(spark, data_dir, "zone_revenue_year_over_year").monthly_zone_revenue())
+
+
+def run_fare_total_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fare_total_gaps(_build(spark, data_dir, "fare_total_gaps").fact_trips())
+
+
 def run_top_zones_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_zones_per_month(_build(spark, data_dir, "top_zones_per_month").fact_trips())
 

@@ -48,6 +48,11 @@ REFERENCE_DEPENDENCIES = {
     "fare_per_mile_by_rate_code": ["fact_trips"],
     "fhv_base_share_by_zone": ["fact_fhv_trips"],
     "zone_pair_duration_outliers": ["fact_trips"],
+    "peak_concurrent_trips": ["staged_trip_times"],
+    "zone_revenue_year_over_year": ["dim_monthly_zone_revenue"],
+    "fare_total_gaps": ["fact_trips"],
+    "fhv_monthly_zone_revenue": ["fact_fhv_trips"],
+    "fhv_billing_audit": ["stg_fhv_tripdata"],
     "check_suite": ["stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata",
                     "dim_monthly_zone_revenue"],
 }

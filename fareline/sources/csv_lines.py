@@ -170,6 +170,22 @@ def service_files(lines: DataFrame, service: str) -> DataFrame:
     return lines.where(F.col("file_name").startswith(f"{service}_"))
 
 
+# Up to this many file names are pushed to the scan as a list.
+PUSHED_FILE_NAMES = 10_000
+
+
+def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the files that ``files`` names in ``file_name``.
+
+    A list of names lets the scan skip all other files; more than ``PUSHED_FILE_NAMES`` are
+    joined instead.
+    """
+    names = [row.file_name for row in files.select("file_name").limit(PUSHED_FILE_NAMES + 1).collect()]
+    if len(names) > PUSHED_FILE_NAMES:
+        return lines.join(files, "file_name", "left_semi")
+    return lines.where(F.col("file_name").isin(names))
+
+
 def parse_service_lines(lines: DataFrame, service: str, spec: Sequence[tuple[str, str]],
                         keep: Sequence[str] = ()) -> DataFrame:
     """Loadable data lines of one service's files, bound by header name and typed."""

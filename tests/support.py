@@ -14,7 +14,7 @@ import duckdb
 
 RAW_TABLES = [
     "green_tripdata", "yellow_tripdata", "fhv_tripdata", "taxi_zone_lookup",
-    "trip_csv_lines", "file_arrivals",
+    "trip_csv_lines", "file_arrivals", "fhv_fares",
 ]
 
 

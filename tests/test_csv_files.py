@@ -63,7 +63,29 @@ def test_lake_backfill_from_files_binds_by_name_across_type_drift(spark):
     for name, text in (("green_tripdata_2019-01.csv.gz", jan), ("green_tripdata_2019-02.csv.gz", feb)):
         with gzip.open(os.path.join(folder, name), "wt") as f:
             f.write(text)
-    lake = ingest.lake_backfill_files(spark, folder, tempfile.mkdtemp(prefix="lake-") + "/g",
-                                      "green", [2019], [1, 2])
-    got = sorted((r.VendorID, r.PULocationID, r.fare_amount, r.year, r.month) for r in lake.collect())
-    assert got == [(1.0, 7, 5.5, 2019, 1), (2.0, 8, None, 2019, 2)]
+    target = tempfile.mkdtemp(prefix="lake-") + "/g"
+
+    def load():
+        lake = ingest.lake_backfill_files(spark, folder, target, "green", [2019], [1, 2])
+        return sorted((r.VendorID, r.PULocationID, r.fare_amount, r.year, r.month) for r in lake.collect())
+
+    assert load() == [(1.0, 7, 5.5, 2019, 1), (2.0, 8, None, 2019, 2)]
+    # A month delivered again without rows ends up empty.
+    with gzip.open(os.path.join(folder, "green_tripdata_2019-01.csv.gz"), "wt") as f:
+        f.write(jan.splitlines()[0] + "\n")
+    assert load() == [(2.0, 8, None, 2019, 2)]
+
+
+def test_zone_file_is_converted_as_written(spark):
+    import pytest
+
+    from fareline.plans.ingest import zone_csv_to_parquet
+
+    text = ('LocationID,Borough,Zone,service_zone\n1, Älta ,"Say ""Hi"", O\'Neil",N/A\n'
+            '2,Unknown,NA,"two\nlines"\n')
+    path, out = _write(text), tempfile.mkdtemp(prefix="zones-") + "/zones"
+    for _ in range(2):
+        rows = sorted(map(tuple, zone_csv_to_parquet(spark, path, out).collect()))
+        assert rows == [(1, " Älta ", 'Say "Hi", O\'Neil', "N/A"), (2, "Unknown", "NA", "two\nlines")]
+    with pytest.raises(ValueError, match="not a CSV source"):
+        zone_csv_to_parquet(spark, "zones.txt", out)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fareline.plans import fhv_tables, marts, quality, questions
+from fareline.plans import fhv_billing, fhv_tables, marts, quality, questions
 from fareline.plans.reference_sql import reference_sql
 from tests.support import assert_matches_sql, plan_text
 
@@ -41,6 +41,11 @@ JOBS = {
     "fare_per_mile_by_rate_code": marts.run_fare_per_mile_by_rate_code,
     "fhv_base_share_by_zone": marts.run_fhv_base_share_by_zone,
     "zone_pair_duration_outliers": marts.run_zone_pair_duration_outliers,
+    "peak_concurrent_trips": marts.run_peak_concurrent_trips,
+    "zone_revenue_year_over_year": marts.run_zone_revenue_year_over_year,
+    "fare_total_gaps": marts.run_fare_total_gaps,
+    "fhv_monthly_zone_revenue": fhv_billing.run_fhv_monthly_zone_revenue,
+    "fhv_billing_audit": fhv_billing.run_fhv_billing_audit,
     "duplicate_key_report": quality.duplicate_key_report,
     "orphan_location_report": quality.orphan_location_report,
     "duration_anomaly_counts": quality.duration_anomaly_counts,

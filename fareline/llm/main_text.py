@@ -6,8 +6,9 @@ like they are not.  The host decides on all but the latter: the token streams of
 pages form one string, whose suffix array brings repeated passages together.  Blocks
 covered by passages that several different pages share are boilerplate; what is
 unique stays.  The markup counts as a first opinion: content elements lose only blocks
-that are repeated nearly whole, and none where most of a page is repeated, as that is an
-edited copy; beside such elements short unique blocks stay only next to a long one.
+that stand nearly whole on a large share of the host's pages, and none where most of a
+page does, as that is an edited copy; beside such elements short unique blocks stay only
+next to a long one.
 """
 
 from __future__ import annotations
@@ -61,6 +62,8 @@ _HIDDEN_MARK = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*\"?true
 PASSAGE_BITS = 3
 PASSAGE = 1 << PASSAGE_BITS
 PAGES = 3
+# In content elements, they must stand on this share of the host's different pages.
+COMMON = 0.5
 # Beside content elements, a unique block of this many words is text of its own.
 LONG = 20
 # A host is searched in sections of about this many pages.
@@ -153,21 +156,23 @@ def page_blocks(page: str) -> tuple[list[int], list[str]]:
     return kinds, blocks
 
 
-def _witness(kinds: list[int], blocks: list[str]) -> int:
-    """A number for all text of a page that its markup doesn't rule out.
+def _possible_blocks(page: str) -> tuple[list[int], list[str]]:
+    """The blocks that the markup doesn't rule out; only they go to the page's host."""
+    cut = [pair for pair in zip(*page_blocks(page)) if pair[0] != BOILERPLATE]
+    return [kind for kind, _ in cut], [block for _, block in cut]
 
-    Copies of one page have the same and count as one page of the host.
-    """
-    text = "\n".join(block for kind, block in zip(kinds, blocks) if kind != BOILERPLATE)
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+def _witness(blocks: list[str]) -> int:
+    """A number for all text of a page; copies have the same and count as one page of the host."""
+    return int.from_bytes(hashlib.blake2b("\n".join(blocks).encode(), digest_size=8).digest(), signed=True)
 
 
 def _cut_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cut = [page_blocks(page.as_py() or "") for page in batch.column("html")]
+        cut = [_possible_blocks(page.as_py() or "") for page in batch.column("html")]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), batch.column("host"),
-             pa.array([_witness(*page) for page in cut], pa.int64()),
+             pa.array([_witness(blocks) for _, blocks in cut], pa.int64()),
              pa.array([kinds for kinds, _ in cut], pa.list_(pa.int32())),
              pa.array([blocks for _, blocks in cut], pa.list_(pa.string()))],
             ["page_id", "url", "host", "witness", "kinds", "blocks"])
@@ -205,17 +210,36 @@ def shared_passages(stream: np.ndarray, page: np.ndarray, length_bits: int = PAS
     return suffixes, hashes[suffixes], shared, np.where(new, seen - before, 0)
 
 
-def repeated_tokens(stream: np.ndarray, page: np.ndarray, known: np.ndarray,
-                    length_bits: int = PASSAGE_BITS, pages: int = PAGES) -> np.ndarray:
-    """Which tokens lie in a passage that enough pages share or whose hash is ``known``."""
-    begins, hashes, shared, _ = shared_passages(stream, page, length_bits)
-    begins = begins[(shared >= pages) | np.isin(hashes, known)]
-    cover = np.zeros(len(stream) + 1, np.int64)
+def covered_tokens(size: int, begins: np.ndarray) -> np.ndarray:
+    """Which of ``size`` tokens lie in a passage that begins at one of the given places."""
+    cover = np.zeros(size + 1, np.int64)
     np.add.at(cover, begins, 1)
-    np.add.at(cover, begins + (1 << length_bits), -1)
+    np.add.at(cover, begins + PASSAGE, -1)
     return np.cumsum(cover)[:-1] > 0
 
 
+def anchor_places(begins: np.ndarray, hashes: np.ndarray, found: Words) -> np.ndarray:
+    """Places of the passages that stand for a page when a host's sections are compared.
+
+    They are the first and last passage of each block, and of any eight passages in a row the
+    one with the smallest hash.  Equal text has equal anchors, and those cover it without gaps.
+    """
+    size = len(found.hashes)
+    none = np.uint64(2 ** 64 - 1)
+    at = np.full(size + 2 * PASSAGE, none)
+    at[begins + PASSAGE] = hashes
+    least = at
+    for step in (1 << i for i in range(PASSAGE_BITS)):
+        least = np.minimum(least, np.append(least[step:], np.full(step, none)))
+    most = least
+    for step in (1 << i for i in range(PASSAGE_BITS)):
+        most = np.maximum(most, np.append(np.zeros(step, np.uint64), most[:-step]))
+    chosen = (most == at)[PASSAGE:PASSAGE + size]
+    long = found.counts >= PASSAGE
+    chosen[found.bounds[:-1][found.counts > 0]] = chosen[found.bounds[1:][long] - PASSAGE] = True
+    return chosen
+
+
 def _page_words(pages: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
     """Words of all blocks of a table of pages, the number of blocks per page, each word's witness."""
     blocks = pages.column("blocks").combine_chunks()
@@ -225,16 +249,18 @@ def _page_words(pages: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _list_passages(pages: pa.Table) -> pa.Table:
-    """Passages of one section of a large host, dealt by their hash to as many shards.
+    """Anchor passages of one section of a large host, dealt by their hash to as many shards.
 
-    Each passage comes with the witnesses it has here; ``PAGES`` of them are enough.
+    Each passage comes with witnesses it has here, of which ``PAGES`` are enough, and with the
+    number of pages that share it.
     """
     sections = pages.column("sections")[0].as_py()
-    columns = {"host": [], "shard": [], "section": [], "passages": [], "witnesses": []}
+    columns = {"host": [], "shard": [], "section": [], "pages": [], "passages": [], "witnesses": [], "counts": []}
     if sections > 1:
         found, _, witness = _page_words(pages)
-        begins, hashes, _, place = shared_passages(found.hashes, witness)
-        heard = (place > 0) & (place <= PAGES)
+        begins, hashes, shared, place = shared_passages(found.hashes, witness)
+        heard = (place > 0) & (place <= PAGES) & anchor_places(begins, hashes, found)[begins]
+        counts = np.where(place == 1, shared, 0)[heard]
         hashes, witness = hashes[heard], witness[begins[heard]]
         shard = (hashes % np.uint64(sections)).astype(np.int64)
         # Ordered by witness, the long runs of equal numbers take little room.
@@ -244,33 +270,42 @@ def _list_passages(pages: pa.Table) -> pa.Table:
         bounds = pa.array(np.append(cuts, len(shard)), pa.int32())
         columns = {"host": [pages.column("host")[0].as_py()] * len(cuts), "shard": shard[cuts],
                    "section": np.full(len(cuts), pages.column("section")[0].as_py()),
+                   "pages": np.full(len(cuts), len(pc.unique(pages.column("witness")))),
                    "passages": pa.ListArray.from_arrays(bounds, hashes),
-                   "witnesses": pa.ListArray.from_arrays(bounds, witness)}
+                   "witnesses": pa.ListArray.from_arrays(bounds, witness),
+                   "counts": pa.ListArray.from_arrays(bounds, counts[order].astype(np.int32))}
     return pa.table(columns, pa.schema([
-        ("host", pa.string()), ("shard", pa.int64()), ("section", pa.int64()),
-        ("passages", pa.list_(pa.int64())), ("witnesses", pa.list_(pa.int64()))]))
+        ("host", pa.string()), ("shard", pa.int64()), ("section", pa.int64()), ("pages", pa.int64()),
+        ("passages", pa.list_(pa.int64())), ("witnesses", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))]))
 
 
 def _find_repeated(shard: pa.Table) -> pa.Table:
-    """The passages that enough pages of the host share, for each section that has them."""
-    lists = shard.column("passages").combine_chunks()
-    section = np.repeat(shard.column("section").to_numpy(), pc.list_value_length(lists).to_numpy())
-    passages = pc.list_flatten(lists).to_numpy()
-    witness = pc.list_flatten(shard.column("witnesses").combine_chunks()).to_numpy()
+    """The passages that enough pages of the host share, for each section that has them.
+
+    ``common`` tells which of them stand on a large share of its pages.
+    """
+    def flat(name: str) -> np.ndarray:
+        return pc.list_flatten(shard.column(name).combine_chunks()).to_numpy()
+
+    lengths = pc.list_value_length(shard.column("passages").combine_chunks()).to_numpy()
+    section = np.repeat(shard.column("section").to_numpy(), lengths)
+    passages, witness, counts = flat("passages"), flat("witnesses"), flat("counts")
     order = np.lexsort((witness, passages))
-    passages, witness, section = passages[order], witness[order], section[order]
+    passages, witness, section, counts = passages[order], witness[order], section[order], counts[order]
     first = np.append(True, passages[1:] != passages[:-1])[:len(passages)]
     new = first | np.append(True, witness[1:] != witness[:-1])[:len(passages)]
     group = np.cumsum(first) - 1
     repeated = np.bincount(group, new)[group] >= PAGES
+    common = np.bincount(group, counts)[group] >= COMMON * pc.sum(shard.column("pages")).as_py()
     order = np.lexsort((passages[repeated], section[repeated]))
-    passages, section = passages[repeated][order], section[repeated][order]
+    passages, section, common = (values[repeated][order] for values in (passages, section, common))
     met, cuts = np.unique(section, return_index=True)
+    bounds = pa.array(np.append(cuts, len(section)), pa.int32())
     return pa.table({
         "host": pa.array([shard.column("host")[0].as_py()] * len(met), pa.string()),
         "section": pa.array(met, pa.int64()),
-        "repeated": pa.ListArray.from_arrays(
-            pa.array(np.append(cuts, len(section)), pa.int32()), pa.array(passages, pa.int64()))})
+        "repeated": pa.ListArray.from_arrays(bounds, pa.array(passages, pa.int64())),
+        "common": pa.ListArray.from_arrays(bounds, pa.array(common, pa.bool_()))})
 
 
 def _judge_blocks(kind: np.ndarray, share: np.ndarray, sizes: np.ndarray, page: np.ndarray
@@ -280,7 +315,7 @@ def _judge_blocks(kind: np.ndarray, share: np.ndarray, sizes: np.ndarray, page:
         return np.zeros(0, bool)
     content = kind == CONTENT
     unique = share < np.where(content, 0.9, 0.5)
-    own = np.bincount(page, sizes * (unique & (kind != BOILERPLATE)))
+    own = np.bincount(page, sizes * unique)
     copied = np.bincount(page, sizes * (content & ~unique)) >= own
     beside = (kind == UNKNOWN) & unique
     run = np.cumsum(np.append(True, (beside[1:] != beside[:-1]) | (page[1:] != page[:-1])))
@@ -297,10 +332,16 @@ def _keep_unique(pages: pa.Table, elsewhere: pa.Table) -> pa.Table:
     found, counts, witness = _page_words(pages)
     blocks, sizes = pages.column("blocks").to_pylist(), found.counts
     firsts = np.cumsum(counts) - counts
-    known = pc.list_flatten(elsewhere.column("repeated").combine_chunks()).to_numpy()
-    covered = repeated_tokens(found.hashes, witness, known.view(np.uint64))
-    share = np.bincount(found.owner, covered, len(sizes)) / np.maximum(sizes, 1)
+    known = pc.list_flatten(elsewhere.column("repeated").combine_chunks()).to_numpy().view(np.uint64)
+    common = pc.list_flatten(elsewhere.column("common").combine_chunks()).to_numpy(zero_copy_only=False)
+    begins, hashes, shared, _ = shared_passages(found.hashes, witness)
+    repeated, widespread = (shared >= PAGES) | np.isin(hashes, known), np.isin(hashes, known[common.astype(bool)])
+    if pages.column("sections")[0].as_py() == 1:
+        widespread = shared >= max(PAGES, COMMON * len(pc.unique(pages.column("witness"))))
     kind = pc.list_flatten(pages.column("kinds").combine_chunks()).to_numpy()
+    covered = [np.bincount(found.owner, covered_tokens(len(witness), begins[those]), len(sizes))
+               for those in (repeated, widespread)]
+    share = np.where(kind == CONTENT, covered[1], covered[0]) / np.maximum(sizes, 1)
     keep = _judge_blocks(kind, share, sizes, np.repeat(np.arange(len(counts)), counts))
     texts = ["\n".join(block for block, stays in zip(page, keep[a:a + n]) if stays)
              for page, a, n in zip(blocks, firsts, counts)]
@@ -339,10 +380,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         return _keep_unique(section, elsewhere)
 
     repeated = (dealt.groupBy("host", "section")
-                .applyInArrow(list_passages, "host string, shard long, section long, "
-                                             "passages array<long>, witnesses array<long>")
+                .applyInArrow(list_passages, "host string, shard long, section long, pages long, "
+                              "passages array<long>, witnesses array<long>, counts array<int>")
                 .groupBy("host", "shard")
-                .applyInArrow(find_repeated, "host string, section long, repeated array<long>"))
+                .applyInArrow(find_repeated, "host string, section long, repeated array<long>, "
+                                             "common array<boolean>"))
     return (dealt.groupBy("host", "section").cogroup(repeated.groupBy("host", "section"))
             .applyInArrow(keep_unique, "page_id long, url string, text string, n_chars long"))
 

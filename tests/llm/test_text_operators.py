@@ -274,3 +274,17 @@ def test_main_text_weighs_markup_against_what_the_host_repeats(spark):
     assert [rows[i] for i in range(4)] == [f"Story {i}\n{own[i]}" for i in range(4)]
     assert [rows[10 + i] for i in range(4)] == own
     assert [rows[20 + i] for i in range(4)] == [f"{own[0]}\nEdit {i}" for i in range(4)]
+
+
+@pytest.mark.parametrize("section", [main_text.SECTION, 10])
+def test_articles_keep_what_few_pages_share_and_lose_what_most_do(spark, monkeypatch, section):
+    # Invented pages: a sentence stands in three of 100 articles, a notice in nearly all.
+    monkeypatch.setattr(main_text, "SECTION", section)
+    sentence, notice = (" ".join(f"{name}{i}" for i in range(15)) for name in ("said", "term"))
+    own = [" ".join(f"p{i}word{j}" for j in range(40)) for i in range(100)]
+    parts = {i: [text, *[sentence] * (i in (7, 40, 80)), *[notice] * (i % 10 > 0)] for i, text in enumerate(own)}
+    pages = [(i, f"http://a.example/{i}", "<article>" + "".join(f"<p>{part}</p>" for part in found) + "</article>")
+             for i, found in parts.items()]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(table).collect()} == {
+        i: "\n".join(part for part in found if part != notice) for i, found in parts.items()}

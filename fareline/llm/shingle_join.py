@@ -3,7 +3,9 @@
 A document is the set of its distinct word n-grams, held as 64-bit tokens whose
 numeric order is the global order: rare n-grams first.  Two sets that are
 similar enough share a token among their first few, so documents meet in blocks
-named after such shared tokens.  Inside a block the sets form a prefix tree; one
+named after such shared tokens.  Short parity sketches of the sets come first: they show
+for certain that most members of a block have no similar set there, so only the others
+travel as a whole.  Inside a block the sets form a prefix tree; one
 walk over it carries the overlaps with all members, shares them between sets with
 equal beginnings, and leaves subtrees whose remaining length cannot suffice.
 """
@@ -27,11 +29,15 @@ ORDER_BITS = 18
 BLOCK_TOKENS = 600_000
 # One more shared token is asked for with each so many tokens of a set.
 SHARED_EVERY = 20
+# Bits of a sketch per token of its set, before rounding up to a power of two.
+SKETCH_BITS = 4
 # Bytes of one overlap table between block tokens and members.
 _TABLE_BYTES = 48 << 20
+# Sketches compared with all others of a block at once.
+_ROWS = 1024
 
 DESCRIPTION = ("doc_id long, n_shingles long, set_key long, set_check long, "
-               "first_tokens array<long>")
+               "first_tokens array<long>, sketch binary")
 
 
 def shingle_hashes(found: Words, size: int) -> list[np.ndarray]:
@@ -116,8 +122,9 @@ class _Describer:
                  pa.array([len(tokens) for tokens in sets], pa.int64()),
                  pa.array([key for key, _ in keys], pa.int64()),
                  pa.array([check for _, check in keys], pa.int64()),
-                 pa.array([tokens.view(np.int64) for tokens in first], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "set_check", "first_tokens"])
+                 pa.array([tokens.view(np.int64) for tokens in first], pa.list_(pa.int64())),
+                 pa.array([parity_sketch(tokens) for tokens in sets], pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "set_check", "first_tokens", "sketch"])
 
 
 def set_keys(tokens: np.ndarray) -> tuple[int, int]:
@@ -126,6 +133,46 @@ def set_keys(tokens: np.ndarray) -> tuple[int, int]:
     return tuple(sums.view(np.int64).tolist())
 
 
+def parity_sketch(tokens: np.ndarray) -> bytes:
+    """One bit per bucket of tokens: whether an odd number of them falls there.
+
+    Tokens that two sets share cancel out, so two sketches never differ in more bits than the
+    sets differ in tokens.  A sketch folds to half its size by joining its halves.
+    """
+    bits = 1 << max(6, int(SKETCH_BITS * len(tokens) - 1).bit_length())
+    places = (mix(tokens, 3) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(bool), bitorder="little").tobytes()
+
+
+def with_possible_partner(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may have another one that is at least ``percent`` per cent alike.
+
+    Sets that do have one are always among them.  Similar sets have sketches of equal size, or
+    one is twice as large and is folded.
+    """
+    found = np.zeros(len(sizes), bool)
+    lengths = np.array([len(sketch) for sketch in sketches])
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        larger = np.flatnonzero(lengths == 2 * length)
+        bits = np.frombuffer(b"".join(sketches[i] for i in own), np.uint8).reshape(len(own), length)
+        if len(larger):
+            halves = np.frombuffer(b"".join(sketches[i] for i in larger), np.uint8).reshape(len(larger), 2, length)
+            bits = np.concatenate((bits, halves[:, 0] ^ halves[:, 1]))
+        others = np.concatenate((own, larger))
+        # Products of signs count equal bits less different ones.
+        signs = 1 - 2 * np.unpackbits(bits, axis=1).astype(np.float32)
+        for begin in range(0, len(own), _ROWS):
+            mine = np.arange(begin, min(begin + _ROWS, len(own)))
+            differ = (8 * length - signs[mine] @ signs.T) / 2
+            both = sizes[own[mine], None] + sizes[others]
+            close = (100 + percent) * differ <= (100 - percent) * both
+            close[np.arange(len(mine)), mine] = False
+            found[own[mine]] |= close.any(axis=1)
+            found[others] |= close.any(axis=0)
+    return found
+
+
 class _SetReader:
     """Token sets of wanted documents, with the blocks they go to."""
 
@@ -232,7 +279,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     Reads ``doc_id`` and ``text``; other columns are ignored.  Words are runs of
     non-white-space with A-Z lower-cased; ``size`` words make an n-gram.  Two
     documents link when their sets' Jaccard similarity is at least ``percent`` per
-    cent; no pair is missed.  Returns ``doc_id``, ``n_shingles`` and
+    cent, which must be 50 or more; no pair is missed.  Returns ``doc_id``, ``n_shingles`` and
     ``component_id`` (smallest id reachable by links) per input row.  Null or empty
     texts have no n-grams and link with nothing; rows without an id keep a null
     component.
@@ -241,6 +288,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     Classes meet in blocks; each task returns at most one link per member.  Blocks
     above ``BLOCK_TOKENS`` are split into pairs of parts.
     """
+    if percent < 50:
+        raise ValueError(f"documents must be at least 50 per cent alike, not {percent}")
     work_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     token_sets = learn_order(docs, size)
@@ -293,11 +342,17 @@ def _linked_classes(docs: DataFrame, members: DataFrame, classes: DataFrame,
     block_members = (block_members.withColumn("gap", gap.cast("int"))
                      .withColumn("band", F.sum("gap").over(by_size).cast("int")).drop("gap")
                      .checkpoint())
-    parts = (block_members.groupBy("block", "band")
-             .agg(F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("parts"),
-                  F.count("*").alias("members"))
-             .where("members > 1").drop("members"))
-    wanted = (block_members.join(parts, ["block", "band"]).groupBy("first_id", "set_key")
+    sketches = members.select(F.col("doc_id").alias("first_id"), "set_key", "sketch").dropDuplicates(["first_id", "set_key"])
+
+    def find_partners(block: pa.Table) -> pa.Table:
+        possible = with_possible_partner(block.column("sketch").to_pylist(), block.column("size").to_numpy(), percent)
+        return block.select(["block", "band", "first_id", "set_key", "size"]).filter(pa.array(possible))
+
+    possible = (_deal(block_members.join(sketches, ["first_id", "set_key"]))
+                .groupBy("block", "band", "low", "high")
+                .applyInArrow(find_partners, "block long, band int, first_id long, set_key long, size long")
+                .distinct().checkpoint())
+    wanted = (_with_parts(possible).groupBy("first_id", "set_key")
               .agg(F.collect_list(F.struct("block", "band", "parts")).alias("blocks")))
     # What is wanted grows with the corpus, so it is not broadcast at any size.
     sets = (docs.join(wanted.hint("merge"), F.col("doc_id") == F.col("first_id"))
@@ -305,13 +360,8 @@ def _linked_classes(docs: DataFrame, members: DataFrame, classes: DataFrame,
             .mapInArrow(_SetReader(token_sets),
                         "doc_id long, blocks array<struct<block:long,band:int,parts:int>>, "
                         "tokens binary"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    placed = (sets.select("doc_id", "tokens", F.explode("blocks").alias("at"))
-              .select("doc_id", "tokens", "at.block", "at.band", "at.parts").withColumn("own", own)
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .where("parts = 1 or own <> with")
-              .select("block", "band", F.least("own", "with").alias("low"),
-                      F.greatest("own", "with").alias("high"), "doc_id", "tokens"))
+    placed = _pair_parts(sets.select("doc_id", "tokens", F.explode("blocks").alias("at"))
+                         .select("doc_id", "tokens", "at.*"), "doc_id")
     linker = _BlockLinker(percent)
 
     def link(block: pa.Table) -> pa.Table:
@@ -320,6 +370,27 @@ def _linked_classes(docs: DataFrame, members: DataFrame, classes: DataFrame,
     return placed.groupBy("block", "band", "low", "high").applyInArrow(link, "doc_id long, linked long")
 
 
+def _with_parts(block_members: DataFrame) -> DataFrame:
+    """Add into how many parts each block is split; blocks of one member go."""
+    parts = (block_members.groupBy("block", "band")
+             .agg(F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("parts"), F.count("*").alias("members"))
+             .where("members > 1").drop("members"))
+    return block_members.join(parts, ["block", "band"])
+
+
+def _pair_parts(rows: DataFrame, member: str) -> DataFrame:
+    """Send each member to all pairs of parts that hold its own, ``low`` and ``high``."""
+    return (rows.withColumn("own", F.pmod(F.xxhash64(member), F.col("parts")))
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .where("parts = 1 or own <> with")
+            .withColumn("low", F.least("own", "with")).withColumn("high", F.greatest("own", "with"))
+            .drop("own", "with", "parts"))
+
+
+def _deal(block_members: DataFrame) -> DataFrame:
+    return _pair_parts(_with_parts(block_members), "first_id")
+
+
 def run_shingle_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word sets are at least 85 per cent alike."""
     return link_documents(spark.read.parquet(table_path(data_dir, "documents")), 4, 85)

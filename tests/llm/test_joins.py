@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
+from fareline.llm import shingle_join
 from fareline.llm.components import connected_components
 from fareline.llm.embedding_index import link_embeddings
-from fareline.llm.shingle_join import link_documents
+from fareline.llm.shingle_join import link_documents, parity_sketch, with_possible_partner
 
 DOCS = "doc_id long, text string, source string, component_id string"
 
@@ -49,6 +50,31 @@ def test_shingle_join_equals_brute_force(spark, size, percent):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_sketches_never_rule_out_a_similar_set():
+    rng = np.random.default_rng(9)
+    for percent in (60, 80, 85):
+        sets = []
+        for size in [*rng.integers(1, 300, 40), 16, 17, 5000]:
+            base = rng.integers(0, 2 ** 63, size, dtype=np.uint64)
+            fresh = rng.integers(0, 2 ** 63, size, dtype=np.uint64)
+            keep = int(size * rng.uniform(percent / 100, 1))
+            sets += [np.unique(base), np.unique(np.append(base[:keep], fresh[:rng.integers(0, 3)]))]
+        sizes = np.array([len(tokens) for tokens in sets])
+        shared = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+        np.fill_diagonal(linked, False)
+        possible = with_possible_partner([parity_sketch(tokens) for tokens in sets], sizes, percent)
+        assert linked.any() and (possible | ~linked.any(axis=1)).all()
+        alone = [np.unique(rng.integers(0, 2 ** 63, 200, dtype=np.uint64)) for _ in range(50)]
+        assert not with_possible_partner([parity_sketch(a) for a in alone], np.array([len(a) for a in alone]), 80).any()
+
+
+@pytest.mark.parametrize("tokens", [2000, 100])
+def test_split_blocks_lose_no_link(spark, monkeypatch, tokens):
+    monkeypatch.setattr(shingle_join, "BLOCK_TOKENS", tokens)
+    test_shingle_join_equals_brute_force(spark, 5, 80)
+
+
 def test_shingle_join_of_odd_tables(spark):
     assert link_documents(spark.createDataFrame([], DOCS)).count() == 0
     rows = [(None, "a b c d e f", "s", ""), (3, "a b c d e f", None, ""), (3, "a b c d e f", None, "")]

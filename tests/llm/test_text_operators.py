@@ -161,11 +161,11 @@ def test_mixing_moves_shares_towards_their_targets(spark):
 def test_raking_goes_on_until_the_targets_are_met(spark):
     # Sources and languages that hardly mix need many sweeps.
     store = StepStore(spark, "raking")
-    cells = spark.createDataFrame([("a", "x", 1000.0, 100.0), ("a", "y", 20.0, 2.0), ("b", "x", 20.0, 2.0),
-                                   ("b", "y", 1000.0, 100.0)], "source string, lang string, tokens double, weight double")
-    targets = {"source": spark.createDataFrame([("a", 91.8), ("b", 112.2)], "source string, target double"),
-               "lang": spark.createDataFrame([("x", 112.2), ("y", 91.8)], "lang string, target double")}
-    raked = rake(cells, targets, store).groupBy("source").sum("weight").collect()
+    cells = spark.createDataFrame([("a", "x", 1000.0, 100.0, 91.8, 112.2), ("a", "y", 20.0, 2.0, 91.8, 91.8),
+                                   ("b", "x", 20.0, 2.0, 112.2, 112.2), ("b", "y", 1000.0, 100.0, 112.2, 91.8)],
+                                  "source string, lang string, tokens double, weight double, "
+                                  "source_target double, lang_target double")
+    raked = rake(cells, store, ("source", "lang")).groupBy("source").sum("weight").collect()
     assert dict(raked) == pytest.approx({"a": 91.8, "b": 112.2}, rel=0.01)
 
 

@@ -19,15 +19,20 @@ from fareline.session import run_folder, table_path
 
 
 def keep_fit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    return judge_quality(docs, tuple(docs.columns)).where("accepted").select(docs.columns)
+    """Drop documents that the quality classifier rejects.
+
+    Null, empty and very short texts stay; repeated rows fare alike.
+    """
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    return judge_quality(rows, ("row",)).where("accepted").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
     Documents are near copies when their sets of five-word runs are at least 80 per
-    cent alike.  Rows without an id stay.
+    cent alike.  Null and empty texts are nobody's copies.  Rows without an id stay, and
+    so do repeated rows, as they share one id.
     """
     copies = (link_documents(docs, size=5, percent=80)
               .where("component_id <> doc_id").select("doc_id").distinct())
@@ -35,17 +40,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in the place of personal data."""
-    return replace_entities(docs, key="fareline-corpus").select(docs.columns)
+    """Put surrogates in the place of personal data; all rows stay."""
+    return replace_entities(docs, key="fareline-corpus", counted=None)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics meet flatter shares."""
-    return sample_mixture(docs).select(docs.columns)
+    """Draw documents so that sources, languages and topics meet flatter shares.
+
+    A missing source or language is a value of its own; repeated rows are drawn together.
+    """
+    return sample_mixture(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in 2,048-token sequences."""
+    """Lay the documents out in 2,048-token sequences; an empty text is its separator alone."""
     return pack_documents(docs, Tokenizer(os.environ["TOKENIZER_DIR"]))
 
 

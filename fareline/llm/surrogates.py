@@ -1,10 +1,11 @@
 """Personal data replaced by surrogates of the same kind and format.
 
 E-mail addresses, phone and card numbers, IP addresses, access tokens and titled
-names are found by pattern.  Each distinct entity gets one surrogate, derived
-from a secret key, so that mentions of one person or account still agree across
-documents.  A surrogate that equals another one, or a real entity, is drawn
-again.  All steps are DataFrame operations.
+names are found by pattern.  Surrogates belong to what a mention refers to, not to how
+it is written: ``Mrs Clara Webb`` and ``Mrs Webb`` share a family name, a number is the
+same with and without its country code, and an e-mail address in any case.  They are
+derived from a secret key, so mentions agree across documents.  A surrogate that equals
+another one, or a real entity, is drawn again.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -85,98 +86,133 @@ def _reshape(text: Column, letters: str) -> Column:
         .otherwise(sign))))
 
 
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, r"\D", "")
+
+
+def identified(entities: DataFrame) -> DataFrame:
+    """Distinct entities with what they refer to.
+
+    Adds ``kind`` and ``identity``: the family name in lower case, the last ten digits of a phone
+    number, the digits of a card, an e-mail address in lower case, or the entity itself.  A name
+    with a given name also has ``given`` and ``given_kind``, which tells the gender.
+    """
+    entity, kind = F.col("entity"), F.col("kind")
+    names = F.split(F.regexp_replace(F.lower(entity), "'s$", ""), " ")
+    female = F.regexp_replace(F.substring_index(entity, " ", 1), r"\.$", "").isin(FEMALE_TITLES)
+    given = (kind == "name") & (F.size(names) > 2)
+    return (entities.select("entity").distinct().withColumn("kind", entity_kind())
+            .withColumn("identity", F.when(kind == "name", F.element_at(names, -1))
+                        .when(kind == "phone", F.right(_digits(entity), F.lit(10)))
+                        .when(kind == "card", _digits(entity))
+                        .when(kind == "email", F.lower(entity)).otherwise(entity))
+            .withColumn("given", F.when(given, F.element_at(names, 2)))
+            .withColumn("given_kind", F.when(given, F.when(female, "female").otherwise("male"))))
+
+
 def _surrogate(attempt: int) -> Column:
-    """The surrogate for ``entity`` of ``kind`` that ``digest`` leads to.
+    """The surrogate for ``identity`` of ``kind`` that ``digest`` leads to.
 
-    Family names get a syllable more with each attempt, as far as the digest reaches, so
-    there are always more of them than entities left.
+    Names get a syllable more with each attempt, as far as the digest reaches, so there are
+    always more of them than identities left.  Given names come from a list first.
     """
-    entity = F.col("entity")
+    identity, kind = F.col("identity"), F.col("kind")
     octets = [F.conv(F.substring("digest", 2 * i + 1, 2), 16, 10).cast("int") for i in range(4)]
     address = F.concat_ws(".", *((octet % 223 + 1).cast("string") for octet in octets))
-    prefix = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ -])", 0)
-    phone = F.concat(prefix, _reshape(F.expr("substring(entity, length(regexp_extract("
-                                             "entity, '^\\\\+\\\\d{1,3}(?=[ -])', 0)) + 1)"),
-                                      "ghijklmnopqrstuv"))
-    email = F.concat(_reshape(F.substring_index(entity, "@", 1), "acdeghiklmnoprst"), F.lit("@mail"),
+    email = F.concat(_reshape(F.substring_index(identity, "@", 1), "acdeghiklmnoprst"), F.lit("@mail"),
                      F.substring("digest", 60, 5), F.lit(".example.org"))
-    title = F.regexp_extract(entity, r"^\S+", 0)
-    female = F.regexp_replace(title, r"\.$", "").isin(FEMALE_TITLES)
-    cyrillic = F.regexp_replace(entity, r"^\S+ ", "").rlike(r"\p{IsCyrillic}")
-    names = None
-    for (gender, script), given in GIVEN_NAMES.items():
-        fits = (female if gender == "female" else ~female) & (
-            cyrillic if script == "cyrillic" else ~cyrillic)
-        family = F.initcap(F.concat(*(_pick(SYLLABLES[script], at) for at in range(5, min(21 + 4 * attempt, 64), 4))))
-        full = F.when(F.size(F.split(entity, " ")) > 2,
-                      F.concat_ws(" ", title, _pick(given, 1), family)).otherwise(
-                          F.concat_ws(" ", title, family))
-        names = F.when(fits, full) if names is None else names.when(fits, full)
-    return (F.when(F.col("kind") == "email", email).when(F.col("kind") == "address", address)
-            .when(F.col("kind") == "secret", _reshape(entity, "0123456789abcdef"))
-            .when(F.col("kind") == "card", _reshape(entity, "ghijklmnopqrstuv"))
-            .when(F.col("kind") == "phone", phone).otherwise(names))
+    names = F.lit(None).cast("string")
+    for (gender, script), listed in GIVEN_NAMES.items():
+        written = identity.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic")
+        family = F.concat(*(_pick(SYLLABLES[script], at) for at in range(5, min(21 + 4 * attempt, 64), 4)))
+        ending = {"latin": "a", "cyrillic": "а"}[script] if gender == "female" else ""
+        given = F.lower(_pick(listed, 1)) if not attempt else F.concat(
+            *(_pick(SYLLABLES[script], at) for at in range(5, min(5 + 4 * (attempt + 1), 64), 4)), F.lit(ending))
+        names = (F.when(written & (kind == gender), given).when(written & (kind == "name"), family)
+                 .otherwise(names))
+    return (F.when(kind == "email", email).when(kind == "address", address)
+            .when(kind == "secret", _reshape(identity, "0123456789abcdef"))
+            .when(kind.isin("card", "phone"), _reshape(identity, "ghijklmnopqrstuv")).otherwise(names))
+
+
+def _written(entity: Column, surrogate: Column, given: Column) -> Column:
+    """A surrogate in the form of a mention: title, given name, signs between digits, country code."""
+    def digit(sign: Column, at: Column) -> Column:
+        behind = F.length(_digits(F.substring(entity, at + 2, F.length(entity))))
+        place = F.length(surrogate) - behind
+        return F.when(sign.rlike("[0-9]") & (place > 0), F.substring(surrogate, place, F.lit(1))).otherwise(sign)
+
+    name = F.concat(F.concat_ws(" ", F.substring_index(entity, " ", 1), F.initcap(given), F.initcap(surrogate)),
+                    F.regexp_extract(entity, "('s)?$", 0))
+    return (F.when(F.col("kind").isin("card", "phone"), F.concat_ws("", F.transform(F.split(entity, ""), digit)))
+            .when(F.col("kind") == "name", name).otherwise(surrogate))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """One surrogate per distinct ``entity``: ``entity``, ``kind``, ``surrogate``.
 
-    Surrogates are distinct and none is itself an entity of the table.  Entities
-    whose draw collides, all but the smallest of each collision, draw again with
-    the next attempt's digest until none is left.
+    Entities that refer to different things get different surrogates, and none is itself an
+    identity of the table.  Identities whose draw collides, all but the smallest of each
+    collision, draw again with the next attempt's digest until none is left.
     """
     work_root(entities.sparkSession)
-    known = (entities.select("entity").distinct().withColumn("kind", entity_kind()).checkpoint())
+    found = identified(entities).checkpoint()
+    known = (found.select("kind", "identity")
+             .union(found.where("given is not null").select("given_kind", "given")).distinct().checkpoint())
     settled, waiting = None, known
     for attempt in range(MAX_DRAWS):
-        drawn = (waiting.select("entity", "kind")
-                 .withColumn("digest", F.sha2(F.concat_ws("\u0001", F.lit(key), F.lit(str(attempt)),
-                                                          "kind", "entity"), 256))
+        drawn = (waiting.withColumn("digest", F.sha2(F.concat_ws("\u0001", F.lit(key), F.lit(str(attempt)),
+                                                                 "kind", "identity"), 256))
                  .withColumn("surrogate", _surrogate(attempt)).drop("digest"))
-        taken = known.select(F.col("entity").alias("surrogate"))
+        taken = known.select("kind", F.col("identity").alias("surrogate"))
         if settled is not None:
-            taken = taken.union(settled.select("surrogate"))
-        winners = (drawn.join(taken, "surrogate", "left_anti")
-                   .groupBy("surrogate").agg(F.min("entity").alias("entity")))
-        fresh = drawn.join(winners, ["surrogate", "entity"], "left_semi")
+            taken = taken.union(settled.select("kind", "surrogate"))
+        winners = (drawn.join(taken, ["kind", "surrogate"], "left_anti")
+                   .groupBy("kind", "surrogate").agg(F.min("identity").alias("identity")))
+        fresh = drawn.join(winners, ["kind", "surrogate", "identity"], "left_semi")
         settled = (fresh if settled is None else settled.unionByName(fresh)).checkpoint()
-        waiting = waiting.join(settled, "entity", "left_anti").checkpoint()
+        waiting = waiting.join(settled, ["kind", "identity"], "left_anti").checkpoint()
         if waiting.isEmpty():
-            return settled
-    raise ValueError(f"no distinct surrogates for some entities after {MAX_DRAWS} draws")
-
-
-def replace_entities(docs: DataFrame, key: str) -> DataFrame:
-    """Replace personal data in ``text``; all other columns stay.
-
-    Adds ``n_replaced``, the number of replaced mentions.  A null text stays null.
-    Texts without entities pass through without a shuffle.  The others are joined
-    with their surrogates by their list of entities, which copies share.
-    ``n_chars``, where present, is set to the new length.
+            break
+    else:
+        raise ValueError(f"no distinct surrogates for some entities after {MAX_DRAWS} draws")
+    given = settled.select(F.col("kind").alias("given_kind"), F.col("identity").alias("given"),
+                           F.col("surrogate").alias("given_surrogate"))
+    return (found.join(settled, ["kind", "identity"]).join(given, ["given_kind", "given"], "left")
+            .select("entity", "kind", _written(F.col("entity"), F.col("surrogate"), F.col("given_surrogate"))
+                    .alias("surrogate")))
+
+
+def replace_entities(docs: DataFrame, key: str, counted: str | None = "n_replaced") -> DataFrame:
+    """Replace personal data in ``text``; all other columns stay, whatever their names.
+
+    Adds the number of replaced mentions in the column ``counted``, in place of one of that
+    name; None adds nothing.  A null text stays null.  Texts without entities pass through
+    without a shuffle.  The others are joined with their surrogates by their list of entities,
+    which copies share.  ``n_chars``, where present, is set to the new length.
     """
-    found = entities_of()
     work_root(docs.sparkSession)
-    lists = (docs.select(found.alias("entities")).where(F.size("entities") > 0).distinct()
-             .checkpoint())
+    marked = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("row"), docs["text"],
+                         entities_of().alias("found"))
+    lists = marked.where(F.size("found") > 0).select(F.col("found").alias("entities")).distinct().checkpoint()
     surrogates = assign_surrogates(lists.select(F.explode("entities").alias("entity")), key)
     replaced = (lists.select("entities", F.posexplode("entities").alias("place", "entity"))
                 .join(surrogates, "entity").groupBy("entities")
                 .agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("by"))
-                .select(F.col("entities").alias("_entities"), F.col("by.surrogate").alias("_by")))
-    marked = docs.withColumn("_found", found)
-    clean = marked.where(F.size("_found") == 0).drop("_found").withColumn("n_replaced", F.lit(0))
-    between = F.split("text", ENTITY, -1)
-    woven = F.concat_ws("", F.zip_with(between, "_by", lambda plain, by: F.concat(
+                .select("entities", F.col("by.surrogate").alias("by")))
+    woven = F.concat_ws("", F.zip_with(F.split("text", ENTITY, -1), "by", lambda plain, by: F.concat(
         plain, F.coalesce(by, F.lit("")))))
-    changed = (marked.where(F.size("_found") > 0)
-               .join(replaced, F.col("_found") == F.col("_entities"))
-               .withColumn("text", woven).withColumn("n_replaced", F.size("_found"))
-               .select(*clean.columns))
-    result = clean.unionByName(changed)
+    clean = marked.where(F.size("found") == 0).select("row", "text", F.lit(0).alias("replaced"))
+    changed = (marked.where(F.size("found") > 0).join(replaced, F.col("found") == F.col("entities"))
+               .select("row", woven.alias("text"), F.size("found").alias("replaced")))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.when(F.col("n_replaced") > 0, F.length("text"))
-                                   .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return result
+        new["n_chars"] = (F.when(F.col("replaced") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+                          .cast(docs.schema["n_chars"].dataType))
+    columns = {name: new.get(name, F.col("row").getField(name)) for name in docs.columns}
+    if counted:
+        columns[counted] = F.col("replaced")
+    return clean.unionByName(changed).select(*(column.alias(name) for name, column in columns.items()))
 
 
 def run_surrogate_generation(spark: SparkSession, data_dir: str) -> DataFrame:

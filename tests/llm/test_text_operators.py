@@ -190,6 +190,20 @@ def test_surrogates_keep_kind_format_and_coreference(spark):
     assert replace_entities(docs(spark, []), "key").count() == 0
 
 
+def test_forms_of_one_name_number_or_address_stay_together(spark):
+    # All people and numbers are made up.
+    text = ("Mrs Clara Webb met Mrs Webb and Mr Webb's son; Mr Tom Webb and Mrs Clara Hale left. Ann.Lee@shop.example.com or "
+            "ann.lee@shop.example.com, +1 (212) 555-0142 or 212-555-0142, 4111 1111 1111 1111 or 4111-1111-1111-1111.")
+    new = replace_entities(docs(spark, [text]), "key").first().text
+    found = re.fullmatch(
+        r"Mrs (\w+) (\w+) met Mrs (\w+) and Mr (\w+)'s son; Mr (\w+) (\w+) and Mrs (\w+) (\w+) left\. (\S+) or "
+        r"(\S+), \+1 \((\d{3})\) (\d{3}-\d{4}) or (\S+), (\d{4} \d{4} \d{4} \d{4}) or (\S+)\.", new)
+    clara, webb, second, third, tom, fourth, again, hale, mail, same_mail, area, number, phone, card, same_card = found.groups()
+    assert webb == second == third == fourth != hale and clara == again != tom and mail == same_mail
+    assert f"{area}-{number}" == phone != "212-555-0142" and card.replace(" ", "-") == same_card
+    assert not re.search("Webb|Clara|Hale|Tom|Lee|555-0142|1111", new)
+
+
 def test_surrogates_are_distinct_where_draws_collide(spark):
     # 600 two-part names fall on family names of few syllables, so some first draws collide.
     names = [f"Mr {chr(65 + i % 26)}{chr(97 + i // 26)}x" for i in range(600)]

@@ -215,9 +215,8 @@ def delivery_intake(arrivals: DataFrame, lines: DataFrame, folder: str, name: st
 
 def _fresh(spark: SparkSession, name: str) -> str:
     """A folder for a run that starts from nothing; catalog entries of earlier runs are dropped."""
-    for table in spark.catalog.listTables():
-        if table.name.startswith(f"{name}_") and not table.isTemporary:
-            spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+    for table in spark.sql(f"SHOW TABLES LIKE '{name}_*'").where("not isTemporary").collect():
+        spark.sql(f"DROP TABLE IF EXISTS {table.tableName}")
     return run_folder(spark, name)
 
 

@@ -3,7 +3,8 @@
 A vector is described by its nearest reference points (pivots) in order.
 Vectors that point the same way share most of them.  Inverted lists from pivot
 to vectors retrieve candidates that share enough pivots; their cosine is then
-computed exactly.
+computed exactly.  Pivots are chosen and ranked after the mean direction is taken off, as
+many models give vectors that all point roughly the same way.
 """
 
 from __future__ import annotations
@@ -43,37 +44,50 @@ def unit_vectors(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[usable], vectors[usable]
 
 
-def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """Pick reference points from a sample of at most ``8 * count`` vectors, spread out.
+def choose_pivots(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean direction and reference points around it, from at most ``8 * count`` vectors.
 
-    The sample is the rows with the smallest hashed ids.  A point is passed over
-    when a chosen one lies in nearly its direction, so a crowded region does not
-    take all pivots.
+    The sample is the rows with the smallest hashed ids.
     """
     sample = (vectors.where("embedding is not null and size(embedding) > 0")
               .orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(8 * count)
               .toArrow().column(0).combine_chunks())
     if not len(sample):
-        return np.zeros((0, 0))
+        return np.zeros(0), np.zeros((0, 0))
     sizes = np.array(pa.compute.list_value_length(sample))
-    _, points = unit_vectors(sample, int(np.bincount(sizes).argmax()))
+    return spread_pivots(unit_vectors(sample, int(np.bincount(sizes).argmax()))[1], count)
+
+
+def spread_pivots(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of unit vectors, and up to ``count`` directions in which some lie from it.
+
+    A direction is passed over when a chosen one is nearly the same, so a crowded region
+    does not take all pivots.
+    """
+    mean = points.mean(axis=0) if len(points) else np.zeros(points.shape[1])
+    away = points - mean
+    lengths = np.linalg.norm(away, axis=1)
+    away = away[lengths > 1e-9] / lengths[lengths > 1e-9, None]
+    if not len(away):
+        # All vectors are equal; any one direction describes them.
+        return mean, np.eye(1, len(mean))
     chosen: list[int] = []
-    free = np.ones(len(points), bool)
-    for i in range(len(points)):
+    free = np.ones(len(away), bool)
+    for i in range(len(away)):
         if free[i] and len(chosen) < count:
             chosen.append(i)
-            free &= points @ points[i] < 0.8
-    return points[chosen]
+            free &= away @ away[i] < 0.8
+    return mean, away[chosen]
 
 
 class _Describer:
-    def __init__(self, pivots: np.ndarray, nearest: int):
-        self.pivots, self.nearest = pivots, min(nearest, len(pivots))
+    def __init__(self, mean: np.ndarray, pivots: np.ndarray, nearest: int):
+        self.mean, self.pivots, self.nearest = mean, pivots, min(nearest, len(pivots))
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, vectors = unit_vectors(batch.column("embedding"), self.pivots.shape[1])
-            order = np.argsort(-(vectors @ self.pivots.T), axis=1, kind="stable")
+            order = np.argsort(-((vectors - self.mean) @ self.pivots.T), axis=1, kind="stable")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec_id").take(pa.array(rows)),
                  pa.array(list(order[:, :self.nearest].astype(np.int32)), pa.list_(pa.int32())),
@@ -125,7 +139,7 @@ class _ListLinker:
 
 
 def link_embeddings(vectors: DataFrame, cosine: float = 0.95, pivots: int | None = None,
-                    nearest: int = 12, shared: int = 4) -> DataFrame:
+                    nearest: int = 12, shared: int | None = None) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine``.
 
     Reads ``vec_id`` and ``embedding``; other columns are ignored.  Returns one row
@@ -137,17 +151,20 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.95, pivots: int | None
     Every vector is indexed by its ``nearest`` pivots; pairs that share at least
     ``shared`` of them are verified in double precision.  ``pivots`` defaults to the
     square root of the number of vectors, between 64 and 4,096, so that lists grow
-    slower than the table.
+    slower than the table.  The more pivots there are, the fewer two similar vectors share:
+    ``shared`` defaults to 4 for up to 256 pivots, 3 for up to 512, and 2 beyond.
     """
     work_root(vectors.sparkSession)
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     if pivots is None:
         pivots = int(min(4096, max(64, vectors.count() ** 0.5)))
-    points = choose_pivots(vectors, pivots)
+    mean, points = choose_pivots(vectors, pivots)
+    if shared is None:
+        shared = 4 if len(points) <= 256 else 3 if len(points) <= 512 else 2
     shared = min(shared, max(1, len(points)))
     keys = max(1, min(nearest, len(points)) - shared + 1)
     described = (vectors.where("vec_id is not null")
-                 .mapInArrow(_Describer(points, nearest), DESCRIBED) if len(points)
+                 .mapInArrow(_Describer(mean, points, nearest), DESCRIBED) if len(points)
                  else vectors.sparkSession.createDataFrame([], DESCRIBED))
     # Two lists that share enough pivots also share one of their first keys in pivot order.
     keyed = described.withColumn("keys", F.slice(F.array_sort("pivots"), 1, keys)).checkpoint()

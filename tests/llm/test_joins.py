@@ -5,7 +5,7 @@ import pytest
 
 from fareline.llm import shingle_join
 from fareline.llm.components import connected_components
-from fareline.llm.embedding_index import link_embeddings
+from fareline.llm.embedding_index import link_embeddings, spread_pivots
 from fareline.llm.shingle_join import link_documents, parity_sketch, with_possible_partner
 
 DOCS = "doc_id long, text string, source string, component_id string"
@@ -103,6 +103,24 @@ def test_embedding_links_equal_brute_force(spark):
     assert found[906].component_id == found[0].component_id
 
 
+def test_index_finds_links_among_vectors_that_point_the_same_way():
+    """At a mean cosine of 0.8, similar vectors share pivots and random ones hardly do."""
+    rng = np.random.default_rng(10)
+    around = rng.normal(size=(6000, 48)) * 0.5 + np.ones(48)
+    pairs = around[:1000] + rng.normal(size=(1000, 48)) * 0.25
+    unit = np.concatenate((around, pairs))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    assert 0.75 < (unit[:500] @ unit[500:1000].T).mean() < 0.85
+    mean, pivots = spread_pivots(unit[::5], 80)
+    nearest = np.argsort(-((unit - mean) @ pivots.T), axis=1)[:, :12]
+    has = np.zeros((len(unit), len(pivots)), bool)
+    np.put_along_axis(has, nearest, True, axis=1)
+    close = (unit[:1000] * unit[6000:]).sum(axis=1) >= 0.95
+    met = (has[:1000] & has[6000:]).sum(axis=1) >= 4
+    assert len(pivots) > 40 and close.sum() > 300 and met[close].mean() > 0.9
+    assert ((has[1000:2000] & has[2000:3000]).sum(axis=1) >= 4).mean() < 0.2
+
+
 def test_embedding_links_of_an_empty_table(spark):
     assert link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

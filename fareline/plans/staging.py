@@ -9,6 +9,8 @@ input order.  Staged models are published as views, evaluated on read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +39,15 @@ TAXI_ORDER = [c for c in STAGED_TAXI_COLUMNS if c not in _TAXI_KEY]
 FHV_ORDER = [c for c in STAGED_FHV_COLUMNS if c not in _FHV_KEY]
 
 
-def typed_taxi_trips(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
+def typed_taxi_trips(raw: DataFrame, spec: ServiceSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Green or yellow trips with a vendor, typed but not yet deduplicated.
 
-    Returns the raw key columns ``TAXI_KEY_COLUMNS`` and the staged columns, except the trip
-    key and the payment label.  Those follow from the others, so staging adds them after the
+    Returns the columns in ``keep``, the raw key columns ``TAXI_KEY_COLUMNS`` and the staged
+    columns, except the trip key and the payment label.  Those follow from the others, so staging adds them after the
     deduplication shuffle.
     """
     staged = raw.where(F.col("VendorID").isNotNull()).select(
+        *keep,
         F.col("VendorID").alias("__vendor_key"),
         F.col(spec.pickup).alias("__pickup_key"),
         code_to_bigint("VendorID").alias("vendorid"),

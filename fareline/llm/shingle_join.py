@@ -48,7 +48,9 @@ def shingle_hashes(found: Words, size: int) -> list[np.ndarray]:
     for step in range(1, size):
         ahead = np.zeros_like(hashes)
         ahead[:-step or None] = hashes[step:]
-        joined = mix(joined ^ np.where(left > step, ahead, 0), step)
+        # The words so far are scrambled once more, as the order of two words and a word that
+        # stands twice must tell.
+        joined = mix(mix(joined, step) ^ np.where(left > step, ahead, 0), step)
     ends = found.bounds[:-1] + np.where(counts, np.maximum(counts - size + 1, 1), 0)
     return [np.unique(joined[a:b]) for a, b in zip(found.bounds[:-1], ends)]
 

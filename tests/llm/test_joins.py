@@ -50,6 +50,15 @@ def test_shingle_join_equals_brute_force(spark, size, percent):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_word_order_and_repeated_words_tell_sets_apart(spark):
+    texts = ["a b c d", "b a c d", "a a c d", "b b c d", "a b", "b a", "a a", "b b",
+             "a b c d e f b a c d", "a b x y a a x y b b x y b a x y"]
+    rows = [(i, text, "s", "clash") for i, text in enumerate(texts)]
+    found = link_documents(spark.createDataFrame(rows, DOCS), 4, 85).collect()
+    assert {r.doc_id: r.n_shingles for r in found} == {i: len(_shingles(text, 4)) for i, text in enumerate(texts)}
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(len(texts))}
+
+
 def test_sketches_never_rule_out_a_similar_set():
     rng = np.random.default_rng(9)
     for percent in (60, 80, 85):

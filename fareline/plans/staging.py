@@ -45,8 +45,11 @@ def typed_taxi_trips(raw: DataFrame, spec: ServiceSpec, keep: Sequence[str] = ()
     Returns the columns in ``keep``, the raw key columns ``TAXI_KEY_COLUMNS`` and the staged
     columns, except the trip key and the payment label.  Those follow from the others, so staging adds them after the
     deduplication shuffle.
+
+    Rows of one pickup time come together here, as recorded: that is half as wide as typed, and
+    deduplication then sorts one shuffle partition at a time instead of a whole split of the input.
     """
-    staged = raw.where(F.col("VendorID").isNotNull()).select(
+    staged = raw.where(F.col("VendorID").isNotNull()).repartition(spec.pickup).select(
         *keep,
         F.col("VendorID").alias("__vendor_key"),
         F.col(spec.pickup).alias("__pickup_key"),
@@ -102,7 +105,8 @@ def stage_taxi_trips(raw: DataFrame, spec: ServiceSpec, test_run: bool = False)
 
 def stage_fhv_trips(raw: DataFrame, test_run: bool = False) -> DataFrame:
     """Stage FHV trips (8 columns, one row per base and pickup time, nothing filtered)."""
-    typed = raw.select(
+    # As with taxi trips, rows of one pickup time come together before they are sorted.
+    typed = raw.repartition("pickup_datetime").select(
         F.col("dispatching_base_num").alias("__base_key"),
         F.col("pickup_datetime").alias("__pickup_key"),
         code_to_bigint("PULocationID").alias("pickup_locationid"),

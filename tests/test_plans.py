@@ -86,6 +86,13 @@ def test_trip_key_and_label_are_made_after_deduplication(spark, small_dir):
     assert "md5" in plan and "md5" not in plan[plan.index("Exchange"):]
 
 
+def test_staging_sorts_only_after_its_one_shuffle(spark, small_dir):
+    for run in (staging.run_stg_green_tripdata, staging.run_stg_yellow_tripdata, staging.run_stg_fhv_tripdata):
+        plan = run(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
+        assert "Sort [" in plan and "Sort [" not in plan[plan.index("Exchange"):]
+
+
 def test_bases_of_a_month_store_only_that_month(spark, small_dir):
     fhv_tables.run_fhv_bases_in_range(spark, small_dir)
     files = spark.table("fhv_tripdata_in_range").inputFiles()

@@ -23,7 +23,8 @@ def test_facts_join_zones_by_broadcast_without_python(spark, small_dir):
 
 def test_staging_dedup_limits_groups_before_the_shuffle(spark, small_dir):
     plan = plan_text(ModelBuild(spark, small_dir).stg_yellow())
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # A limit before the shuffle would sort whole splits of the input in memory.
+    assert "Partial" not in plan and plan.index("WindowGroupLimit") < plan.index("Exchange")
 
 
 def test_day_filters_reach_the_scan(spark, small_dir):

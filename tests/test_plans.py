@@ -7,6 +7,7 @@ from fareline.plans import fhv_tables, questions, staging
 from fareline.plans.build import ModelBuild
 from fareline.schemas import GREEN
 from fareline.sources.tables import read_table
+from fareline.streaming import zone_revenue
 from tests.support import plan_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -94,6 +95,12 @@ def test_staging_sorts_only_after_its_one_shuffle(spark, small_dir):
         assert "Sort [" in plan and "Sort [" not in plan[plan.index("Exchange"):]
 
 
+def test_streamed_trips_come_together_before_they_are_sorted(spark, small_dir):
+    batch = zone_revenue._keyed(read_table(spark, small_dir, "yellow_tripdata"))
+    plan = batch._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(tpep_pickup_datetime" in plan and "Sort [" not in plan
+
+
 def test_bases_of_a_month_store_only_that_month(spark, small_dir):
     fhv_tables.run_fhv_bases_in_range(spark, small_dir)
     files = spark.table("fhv_tripdata_in_range").inputFiles()

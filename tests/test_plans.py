@@ -95,6 +95,13 @@ def test_staging_sorts_only_after_its_one_shuffle(spark, small_dir):
         assert "Sort [" in plan and "Sort [" not in plan[plan.index("Exchange"):]
 
 
+def test_facts_sort_trips_only_after_the_shuffle(spark, small_dir):
+    plan = ModelBuild(spark, small_dir, store_models=False).fact_trips()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == plan.count("Exchange hashpartitioning") == 2
+    # A limit before the shuffle sorts whole splits of the input.
+    assert "row_number(), 1, Final" in plan and "row_number(), 1, Partial" not in plan
+
+
 def test_streamed_trips_come_together_before_they_are_sorted(spark, small_dir):
     batch = zone_revenue._keyed(read_table(spark, small_dir, "yellow_tripdata"))
     plan = batch._jdf.queryExecution().executedPlan().toString()
